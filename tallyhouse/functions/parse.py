@@ -13,25 +13,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # An integer: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An integer that may be surrounded by white space.
-PADDED_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+PADDED_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 _HMS = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _YMD = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Sale date shapes, in the order they are tried (all are mutually exclusive).
 SALE_DATE_SHAPES = {
-    "dash_datetime": rf"^{_YMD} {_HMS}$",                       # yyyy-MM-dd HH:mm:ss
-    "slash_datetime": rf"^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} {_HMS}$",  # yyyy/MM/dd HH:mm:ss
-    "iso_zulu": rf"^{_YMD}T{_HMS}Z$",                           # yyyy-MM-ddTHH:mm:ssZ
-    "two_two_four": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",            # MM-dd-yyyy or dd-MM-yyyy
-    "dash_date": rf"^{_YMD}$",                                  # yyyy-MM-dd
+    "dash_datetime": rf"^{_YMD} {_HMS}\z",                      # yyyy-MM-dd HH:mm:ss
+    "slash_datetime": rf"^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} {_HMS}\z", # yyyy/MM/dd HH:mm:ss
+    "iso_zulu": rf"^{_YMD}T{_HMS}Z\z",                          # yyyy-MM-ddTHH:mm:ssZ
+    "two_two_four": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z",           # MM-dd-yyyy or dd-MM-yyyy
+    "dash_date": rf"^{_YMD}\z",                                 # yyyy-MM-dd
 }
 # The day-first helper also accepts an ISO text without the trailing Z.
-ISO_LOCAL = rf"^{_YMD}T{_HMS}$"
+ISO_LOCAL = rf"^{_YMD}T{_HMS}\z"
 
 
 def decimal_text(c: Column, precision: int = 10, scale: int = 2) -> Column:
@@ -94,7 +94,7 @@ def bounded_integer_text(c: Column, low: int, high: int, default: int) -> Column
     Clamping happens on a wide decimal, so text such as 3000000000 clamps to
     ``high`` instead of overflowing.
     """
-    digits = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)\s*$", 1)
+    digits = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)\s*\z", 1)
     wide = F.when(c.rlike(PADDED_INTEGER_TEXT), digits.try_cast("decimal(38,0)"))
     clamped = F.least(F.greatest(wide, F.lit(low)), F.lit(high)).cast("int")
     return F.coalesce(clamped, F.lit(default))

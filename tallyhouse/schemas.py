@@ -81,4 +81,16 @@ def struct_of(ddl: str) -> StructType:
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in struct_of(ddl).fields]
+    """Column names of a DDL string, without needing a session."""
+    names, depth, field = [], 0, ""
+    for ch in ddl + ",":
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            names.append(field.strip().split()[0])
+            field = ""
+        else:
+            field += ch
+    return names
