@@ -273,23 +273,31 @@ class SalesLoadResult:
 
 
 def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, watermarks: DataFrame,
-               store: TableStore, run_ts: dt.datetime | str | None = None) -> SalesLoadResult:
+               store: TableStore, run_ts: dt.datetime | str | None = None,
+               since: dt.datetime | None = None) -> SalesLoadResult:
     """Landing records -> raw -> silver sales, with rejects and watermark.
 
     Order of writes: raw partitions, rejects, silver, watermark last, so a
     stop at any point leaves either the old state or a state a rerun
-    completes. Every write is repeatable.
+    completes. Every write is repeatable. ``since`` replaces the stored
+    mark as the lower bound (a stream passes the mark it started from).
     """
     silver = store.read_or("silver_sales", silver)
     watermarks = store.read_or("load_watermarks", watermarks)
-    mark = I.current_mark(watermarks, schemas.SALES_PIPELINE)
+    mark = since if since is not None else I.current_mark(watermarks, schemas.SALES_PIPELINE)
     batch = I.after_mark(drops, mark, "landed_at")
     if batch.select("landed_at").limit(1).count() == 0:
         return SalesLoadResult(silver, watermarks, {"n_input": 0}, True)
     run_ts = clock.resolve(spark, [(batch, "landed_at"), (silver, "update_date")], run_ts)
 
-    raw = append_raw(store, S.to_raw(batch))
-    extracted = I.after_mark(raw, mark, "insert_date")
+    run_key = f"sales:{mark.isoformat()}"
+    done = store.done_steps(run_key)
+    if "raw" not in done:
+        append_raw(store, S.to_raw(batch))
+        store.mark_step(run_key, "raw")
+    raw = store.read_batches("raw_sales").drop("batch")
+    files = batch.select(F.col("landing_file").alias("source_file")).distinct()
+    extracted = I.after_mark(raw.join(files, "source_file", "left_semi"), mark, "insert_date")
     annotated = S.validate(extracted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = annotated.agg(
@@ -298,25 +306,40 @@ def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, waterma
             F.count_if(F.col("dq_errors") != "").alias("n_invalid"),
             F.max("insert_date").alias("newest"),
         ).first().asDict()
-        rejected = annotated.where(F.col("dq_errors") != "")
-        sinks.write_sales_rejects(store, reject_records(rejected, run_ts))
-        valid = annotated.where(F.col("dq_errors") == "")
-        store.replace("silver_sales", merge_valid_into_silver(silver, valid, run_ts))
+        if "rejects" not in done:
+            rejected = annotated.where(F.col("dq_errors") != "")
+            sinks.write_sales_rejects(store, reject_records(rejected, run_ts))
+            store.mark_step(run_key, "rejects")
+        if "silver" not in done:
+            valid = annotated.where(F.col("dq_errors") == "")
+            store.replace("silver_sales", merge_valid_into_silver(silver, valid, run_ts))
+            store.mark_step(run_key, "silver")
     finally:
         annotated.unpersist()
-    new_marks = I.advance(watermarks, schemas.SALES_PIPELINE, extracted, "insert_date")
+    old_mark = I.current_mark(watermarks, schemas.SALES_PIPELINE)
+    newer = extracted.where(F.col("insert_date") > I.ts_literal(old_mark))
+    new_marks = I.advance(watermarks, schemas.SALES_PIPELINE, newer, "insert_date")
     store.replace("load_watermarks", new_marks)
     counts.pop("newest", None)
     return SalesLoadResult(store.read("silver_sales"), store.read("load_watermarks"), counts, False)
 
 
+def sales_restartable_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The landing-to-silver load with its state in ``state_dir``: started
+    again after a stop at any point, it skips the finished steps and ends
+    in the state of one uninterrupted run."""
+    t = Tables(spark, tables_dir)
+    store = TableStore(spark, state_dir or run_folder(spark, "sales_restartable_load"))
+    return load_sales(spark, t.sale_drops, t.silver_sales, t.load_watermarks, store).silver
+
+
 def sales_landing_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = TableStore(spark, run_folder(spark, "sales_landing_to_silver"))
     return load_sales(spark, t.sale_drops, t.silver_sales, t.load_watermarks, store).silver
 
 
-SALES_LANDING_TO_SILVER_SQL = _silver_merge_sql(
+SALES_RESTARTABLE_LOAD_SQL = SALES_LANDING_TO_SILVER_SQL = _silver_merge_sql(
     f"insert_date > {_SALES_MARK_SQL}",
     f"GREATEST((SELECT MAX(landed_at) FROM sale_drops WHERE landed_at > {_SALES_MARK_SQL}), "
     "(SELECT MAX(update_date) FROM silver_sales))")

@@ -74,6 +74,22 @@ class TableStore:
         )
         return loc
 
+    # -- step checkpoints ---------------------------------------------------
+    def _steps_dir(self) -> str:
+        return f"{self.root}/_steps"
+
+    def done_steps(self, run_key: str) -> set[str]:
+        """Steps of run ``run_key`` that finished in an earlier attempt."""
+        try:
+            log = self.spark.read.schema("run_key string, step string").json(self._steps_dir())
+        except AnalysisException:
+            return set()
+        return {r[0] for r in log.where(F.col("run_key") == run_key).select("step").distinct().collect()}
+
+    def mark_step(self, run_key: str, step: str) -> None:
+        self.spark.createDataFrame([(run_key, step)], "run_key string, step string").coalesce(1).write.mode(
+            "append").json(self._steps_dir())
+
     # -- batch-partitioned tables -----------------------------------------
     def batch_path(self, name: str) -> str:
         return f"{self.root}/{name}/batches"
