@@ -48,16 +48,12 @@ def _texts() -> dict[str, Column]:
             "discount": F.col("discount"), "date": F.col("date")}
 
 
-def to_raw(drops: DataFrame) -> DataFrame:
-    """Landing records -> raw sales rows, one per record, duplicates kept.
-
-    ``drops`` has the landing columns plus landing_file, file_pos and
-    landed_at. Text is kept as given; a NULL product gives NULL product
-    fields; ``insert_date`` is the file's arrival time.
-    """
+def _raw_select(drops: DataFrame, with_flags: bool) -> DataFrame:
     typed = typed_fields()
     texts = _texts()
-    errs = F.concat_ws(",", *[F.when(parse.failed(texts[f], typed[f]), F.lit(f)) for f in PARSED_FIELDS])
+    failed = {f: parse.failed(texts[f], typed[f]) for f in PARSED_FIELDS}
+    errs = F.concat_ws(",", *[F.when(failed[f], F.lit(f)) for f in PARSED_FIELDS])
+    flags = [failed[f].alias(_flag(f)) for f in PARSED_FIELDS] if with_flags else []
     return drops.select(
         "transaction_id",
         "customer_id",
@@ -70,46 +66,71 @@ def to_raw(drops: DataFrame) -> DataFrame:
         F.col("landing_file").alias("source_file"),
         F.col("file_pos").alias("source_pos"),
         errs.alias("parse_errors"),
-    ).select(*RAW_ORDER)
+        *flags,
+    )
+
+
+def to_raw(drops: DataFrame) -> DataFrame:
+    """Landing records -> raw sales rows, one per record, duplicates kept.
 
+    ``drops`` has the landing columns plus landing_file, file_pos and
+    landed_at. Text is kept as given; a NULL product gives NULL product
+    fields; ``insert_date`` is the file's arrival time; every conversion
+    failure is listed in ``parse_errors``.
+    """
+    return _raw_select(drops, with_flags=False).select(*RAW_ORDER)
 
-def _parse_failed(field: str) -> Column:
-    return F.array_contains(F.split(F.col("parse_errors"), ","), field)
 
+def _listed_failure(field: str) -> Column:
+    """True where a stored raw row lists ``field`` in its parse errors."""
+    return F.instr(F.concat(F.lit(","), F.col("parse_errors"), F.lit(",")), f",{field},") > 0
 
-def clean_raw(raw: DataFrame) -> DataFrame:
-    """Normalise the customer id and fill a missing discount with 0.
 
-    Only a discount whose text was NULL is filled; one whose text failed to
-    convert stays NULL and is reported as unparsable.
-    """
-    return raw.withColumns({
+def _flag(field: str) -> str:
+    return f"__failed_{field}"
+
+
+def _clean_and_annotate(rows: DataFrame) -> DataFrame:
+    """Rows with typed values and one boolean failure flag per parsed
+    field -> cleaned rows with ``dq_errors``; the flags are dropped."""
+    cleaned = rows.withColumns({
         "customer_id": clean.customer_id(F.col("customer_id")),
-        "discount": F.when(F.col("discount").isNull() & ~_parse_failed("discount"),
+        "discount": F.when(F.col("discount").isNull() & ~F.col(_flag("discount")),
                            F.lit(0).cast("decimal(5,2)")).otherwise(F.col("discount")),
     })
+    return R.annotate(cleaned, sales_rules()).drop(*[_flag(f) for f in PARSED_FIELDS])
 
 
 def sales_rules() -> list[R.Rule]:
-    """The ordered validation rules of a cleaned sales row."""
+    """The ordered validation rules of a cleaned sales row (with failure
+    flags beside the typed values)."""
     return [
         (MISSING_TRANSACTION_ID, F.col("transaction_id").isNull()),
         (MISSING_CUSTOMER_ID, F.col("customer_id").isNull()),
         (MISSING_PRICE, F.col("price").isNull()),
         (INVALID_QUANTITY, F.col("quantity") <= 0),
         (INVALID_DISCOUNT, (F.col("discount") < 0) | (F.col("discount") > 1)),
-        *[(UNPARSABLE[f], _parse_failed(f)) for f in PARSED_FIELDS],
+        *[(UNPARSABLE[f], F.col(_flag(f))) for f in PARSED_FIELDS],
     ]
 
 
 def validate(raw: DataFrame) -> DataFrame:
-    """Raw rows -> cleaned rows with ``dq_errors`` ('' when valid)."""
-    return R.annotate(clean_raw(raw), sales_rules())
+    """Stored raw rows -> cleaned rows with ``dq_errors`` ('' when valid).
+
+    Failures are read from the stored ``parse_errors``; a discount whose
+    text failed stays NULL and is reported, only a NULL text is filled.
+    """
+    return _clean_and_annotate(raw.withColumns({_flag(f): _listed_failure(f) for f in PARSED_FIELDS}))
 
 
 def validated_landing(drops: DataFrame) -> DataFrame:
-    """Landing records -> cleaned, annotated rows in one projection."""
-    return validate(to_raw(drops))
+    """Landing records -> cleaned, annotated rows in one projection.
+
+    Failure flags are computed from the texts directly, so a filter on the
+    result that Spark pushes below the projection evaluates each parse a
+    bounded number of times.
+    """
+    return _clean_and_annotate(_raw_select(drops, with_flags=True))
 
 
 def validation_view(annotated: DataFrame) -> DataFrame:
