@@ -293,7 +293,7 @@ def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, waterma
     run_key = f"sales:{mark.isoformat()}"
     done = store.done_steps(run_key)
     if "raw" not in done:
-        append_raw(store, S.to_raw(batch))
+        store.write_batches("raw_sales", S.to_raw(batch).withColumn("batch", F.col("source_file")), "batch")
         store.mark_step(run_key, "raw")
     raw = store.read_batches("raw_sales").drop("batch")
     files = batch.select(F.col("landing_file").alias("source_file")).distinct()
