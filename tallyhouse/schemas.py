@@ -1,4 +1,4 @@
-"""Table contracts of the warehouse, as Spark DDL strings.
+"""Table schemas of the warehouse, as Spark DDL strings.
 
 Landing feeds keep every JSON leaf as text; raw sales are typed on entry;
 customers stay text until silver. Timestamps carry no zone.
