@@ -9,8 +9,10 @@ fresh folder of its own.
 from __future__ import annotations
 
 import logging
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,20 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tallyhouse/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers of the session's executors, once per application.
+
+    Functions that run in tasks import it there, whether or not the cluster has it installed.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(__file__).resolve().parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='tallyhouse-code-')}/{package.name}", "zip",
+                                      package.parent, package.name)
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
