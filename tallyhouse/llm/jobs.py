@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import lines, simhash
+from tallyhouse.llm import decontaminate, lines, simhash
 from tallyhouse.sources.tables import read_table
 
 
@@ -22,3 +22,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         "component_id")
+
+
+def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: words, words in ten-word windows of benchmark items, and the items found."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = decontaminate.find_passages(docs, read_table(spark, tables_dir, "benchmark"), window=10, keep=["doc_id"])
+    return found.select("row.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+                        (F.col("found.n_hit") > 0).alias("contaminated"), "found.spans")

@@ -88,9 +88,7 @@ def perfect_hash(line: np.ndarray, check: np.ndarray) -> dict[str, np.ndarray]:
         sizes.append(size)
         line, check = line[~level_bits[at]], check[~level_bits[at]]
         level += 1
-    bits = np.packbits(np.concatenate(levels), bitorder="little").view(np.uint64) if levels else np.zeros(0, np.uint64)
-    before = np.concatenate([[0], np.cumsum(np.bitwise_count(bits), dtype=np.int64)[:-1]]) if levels else bits
-    return {"bits": bits, "before": before.astype(np.uint32), "sizes": np.array(sizes, np.int64)}
+    return textarrays.ranked_bits(np.concatenate(levels or [np.zeros(0, bool)])) | {"sizes": np.array(sizes, np.int64)}
 
 
 def places(hashed: dict[str, np.ndarray], line: np.ndarray, check: np.ndarray) -> np.ndarray:
@@ -99,10 +97,8 @@ def places(hashed: dict[str, np.ndarray], line: np.ndarray, check: np.ndarray) -
     left, begin = np.arange(len(line)), 0
     for level, size in enumerate(hashed["sizes"]):
         at = (_level_hashes(line[left], check[left], level) % np.uint64(size)).astype(np.int64) + begin
-        word, bit = hashed["bits"][at >> 6], (at & 63).astype(np.uint64)
-        hit = (word >> bit) & np.uint64(1) == 1
-        lower = np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))
-        found[left[hit]] = (hashed["before"][at >> 6] + lower)[hit]
+        hit, before = textarrays.bit_and_rank(hashed, at)
+        found[left[hit]] = before[hit]
         left, begin = left[~hit], begin + int(size)
     return found
 

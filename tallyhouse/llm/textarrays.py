@@ -116,6 +116,21 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
+def ranked_bits(flags: np.ndarray) -> dict[str, np.ndarray]:
+    """Flags as packed ``bits``, with the number of set ones ``before`` each 64 of them."""
+    padded = np.zeros(64 * (len(flags) // 64 + 1), dtype=bool)
+    padded[:len(flags)] = flags
+    bits = np.packbits(padded, bitorder="little").view(np.uint64)
+    return {"bits": bits, "before": (np.cumsum(np.bitwise_count(bits), dtype=np.int64) - np.bitwise_count(bits))}
+
+
+def bit_and_rank(ranked: dict[str, np.ndarray], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each place's flag is set, and how many set flags stand before it."""
+    word, bit = ranked["bits"][at >> 6], (at & 63).astype(np.uint64)
+    lower = np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))
+    return (word >> bit) & np.uint64(1) == 1, ranked["before"][at >> 6] + lower
+
+
 def string_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Texts from their bytes."""
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [
