@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontaminate, lines, simhash
+from tallyhouse.llm import balance, decontaminate, lines, packing, simhash, warc
+from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import read_table
 
 
@@ -31,3 +34,29 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
     return found.select("row.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                         (F.col("found.n_hit") > 0).alias("contaminated"), "found.spans")
+
+
+def web_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages into web archives under the shared folder, then describe each record read back."""
+    files = warc.write_archives(read_table(spark, tables_dir, "pages"), run_folder(spark, "archives"))
+    found = warc.read_archives(spark, files, payloads=False).filter(F.col("record_type").isin("response", "revisit"))
+    page = lambda c: F.regexp_extract(c, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        page("refers_to").alias("refers_to"), "target_uri")
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of 16, nearly equal in bytes, with equal texts together."""
+    dealt = balance.deal_by_bytes(read_table(spark, tables_dir, "documents"), shards=16)
+    return dealt.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; default: the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer, tokens=2048, keep=["doc_id"])
+    return packed.select("row.doc_id", "found.*", "sequence_id", "offset")
