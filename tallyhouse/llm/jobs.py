@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import balance, decontaminate, lines, packing, simhash, warc
+from tallyhouse.llm import balance, decontaminate, lines, packing, rules, simhash, warc
 from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import read_table
 
@@ -60,3 +60,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer, tokens=2048, keep=["doc_id"])
     return packed.select("row.doc_id", "found.*", "sequence_id", "offset")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's base measures and whether it passes them and the cascade of style rules."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    style = rules.rejected(F.col("text"), rules.order_rules(docs, "text", rules.STYLE_RULES))
+    failed = rules.base_failed(F.col("m.n_words"), F.col("m.n_repeat_words"))
+    return (docs.select("doc_id", "text", rules.measures(F.col("text")).alias("m"))
+            .select("doc_id", "m.*", failed.alias("base_failed"), F.when(failed, False).otherwise(~style).alias("kept")))
