@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import textarrays
@@ -110,23 +110,16 @@ def shard_bits(rows: int, per_shard: int = ROWS_PER_SHARD) -> int:
     return max(0, (max(1, rows) - 1) // per_shard).bit_length()
 
 
-def write_shards(table: DataFrame, key: str, rows: int, folder: str,
-                 pack: Callable[[pa.Table, int], dict[str, np.ndarray]], per_shard: int = ROWS_PER_SHARD) -> Shards:
-    """Write ``table`` (``rows`` rows with distinct long keys) as one file per shard.
-
-    ``pack`` turns a shard's rows into its arrays. A shard holds about
-    ``per_shard`` rows however large the table is; only file names reach the driver.
-    """
-    bits = shard_bits(rows, per_shard)
-    shard = F.shiftrightunsigned(F.col(key), 64 - bits) if bits else F.lit(0).cast("long")
+def write_parts(table: DataFrame, shard: Column, parts: int, folder: str,
+                pack: Callable[[pa.Table], dict[str, np.ndarray]]) -> dict[int, str]:
+    """Write the rows of each value of ``shard`` as one file of the arrays that ``pack`` makes; returns the files."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def done() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held)
-            return pa.RecordBatch.from_pydict({
-                "shard": [rows["_shard"][0].as_py()], "file": [save(folder, pack(rows, bits))]})
+            return pa.RecordBatch.from_pydict({"shard": [rows["_shard"][0].as_py()], "file": [save(folder, pack(rows))]})
 
         for batch in batches:
             shards = batch.column("_shard").to_numpy()
@@ -140,9 +133,21 @@ def write_shards(table: DataFrame, key: str, rows: int, folder: str,
         if held:
             yield done()
 
-    dealt = table.withColumn("_shard", shard).repartition(1 << bits, "_shard").sortWithinPartitions("_shard")
-    files = textarrays.map_arrow(dealt, write, "shard long, file string").collect()
-    return Shards(bits, {r.shard: r.file for r in files})
+    dealt = table.withColumn("_shard", shard).repartition(parts, "_shard").sortWithinPartitions("_shard")
+    return {r.shard: r.file for r in textarrays.map_arrow(dealt, write, "shard long, file string").collect()}
+
+
+def write_shards(table: DataFrame, key: str, rows: int, folder: str,
+                 pack: Callable[[pa.Table, int], dict[str, np.ndarray]], per_shard: int = ROWS_PER_SHARD) -> Shards:
+    """Write ``table`` (``rows`` rows with distinct long keys) as one file per shard.
+
+    ``pack`` turns a shard's rows, and the number of leading bits that its keys
+    share, into its arrays. A shard holds about ``per_shard`` rows however large
+    the table is; only file names reach the driver.
+    """
+    bits = shard_bits(rows, per_shard)
+    shard = F.shiftrightunsigned(F.col(key), 64 - bits) if bits else F.lit(0).cast("long")
+    return Shards(bits, write_parts(table, shard, 1 << bits, folder, lambda x: pack(x, bits)))
 
 
 def sorted_rows(rows: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray]:

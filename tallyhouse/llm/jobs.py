@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import balance, decontaminate, lines, packing, rules, simhash, warc
+from tallyhouse.llm import balance, decontaminate, lines, ngram_lm, packing, rules, simhash, warc
 from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import read_table
 
@@ -69,3 +69,17 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = rules.base_failed(F.col("m.n_words"), F.col("m.n_repeat_words"))
     return (docs.select("doc_id", "text", rules.measures(F.col("text")).alias("m"))
             .select("doc_id", "m.*", failed.alias("base_failed"), F.when(failed, False).otherwise(~style).alias("kept")))
+
+
+def _fold(folds: int) -> Column:
+    """The document's fold, by the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model of six of seven folds of all documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = ngram_lm.train(docs.filter(_fold(7) != 2))
+    scored = ngram_lm.score(docs, model, keep=["doc_id"]).select("row.doc_id", "found.*")
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
