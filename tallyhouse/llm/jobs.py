@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import balance, decontaminate, lines, ngram_lm, packing, rules, simhash, warc
+from tallyhouse.llm import balance, decontaminate, language, lines, ngram_lm, packing, rules, simhash, warc
 from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import read_table
 
@@ -83,3 +83,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = ngram_lm.score(docs, model, keep=["doc_id"]).select("row.doc_id", "found.*")
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
+
+
+def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from three of four folds of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    known = language.train(docs.filter(_fold(4) != 2))
+    found = language.identify(docs, known).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
