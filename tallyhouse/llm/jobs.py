@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import balance, decontaminate, language, lines, ngram_lm, packing, rules, simhash, warc
+from tallyhouse.llm import (
+    balance, decontaminate, importance, language, lines, ngram_lm, packing, rules, simhash, warc,
+)
 from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import read_table
 
@@ -91,3 +93,16 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = language.train(docs.filter(_fold(4) != 2))
     found = language.identify(docs, known).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to good documents, and whether it is in the sample.
+
+    The sample is as large a share of all documents as good ones, of high quality
+    and not toxic, are of the labelled.
+    """
+    labels = read_table(spark, tables_dir, "labels")
+    good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
+    share = labels.agg(F.avg(good.cast("double"))).first()[0] or 0.0
+    found = importance.resample(read_table(spark, tables_dir, "documents"), labels.filter(good), share)
+    return found.withColumnRenamed("id", "doc_id")
