@@ -27,6 +27,7 @@ from tallyhouse.llm.numbering import number_within
 from tallyhouse.session import run_folder
 
 WORDS_PER_SHARD = 1 << 17
+ENCODED_AT_ONCE = 1 << 12
 WEIGHTS = (1.0, 0.001, 0.001)
 
 
@@ -66,11 +67,13 @@ def word_tokens(docs: DataFrame, text: str, tokenizer: str) -> hasharrays.Shards
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         keys, order = hasharrays.sorted_rows(rows, "key")
-        found = Tokenizer.from_file(tokenizer).encode_batch_fast(
-            rows["word"].take(pa.array(order)).to_pylist(), add_special_tokens=False)
-        ids = [x.ids for x in found]
-        at = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-        return hasharrays.index(keys, bits) | {"at": at, "ids": np.array([i for x in ids for i in x], np.uint32)}
+        encode, words = Tokenizer.from_file(tokenizer).encode_batch_fast, rows["word"].take(pa.array(order))
+        sizes, ids = [], []
+        for begin in range(0, len(words), ENCODED_AT_ONCE):
+            some = [x.ids for x in encode(words.slice(begin, ENCODED_AT_ONCE).to_pylist(), add_special_tokens=False)]
+            sizes += map(len, some)
+            ids.append(np.array([i for x in some for i in x], np.uint32))
+        return hasharrays.index(keys, bits) | {"at": np.concatenate([[0], np.cumsum(sizes)]), "ids": np.concatenate(ids)}
 
     found = textarrays.map_arrow(docs.select(F.col(f"`{text}`").cast("string")), distinct, "key long, word string")
     found.distinct().write.parquet(f"{folder}/words")
