@@ -24,7 +24,7 @@ from tallyhouse.session import run_folder
 WORD_BYTES = textarrays.outside(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 SAMPLE_EVERY = 16
 BENCHMARK_BYTES = 8 << 20
-INDEXED_WORDS = 1 << 21
+INDEXED_WORDS = 1 << 20
 
 
 class WordIndex:
