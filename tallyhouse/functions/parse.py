@@ -75,16 +75,18 @@ def _canonical_sale_datetime(c: Column, day_first: bool, iso_without_zone: bool)
     )
 
 
-def sale_datetime(c: Column, day_first: bool = False) -> Column:
+def sale_datetime(c: Column, day_first: bool = False, iso_without_zone: bool | None = None) -> Column:
     """Sale date text -> timestamp_ntz.
 
     Month first (the live loader's reading) accepts yyyy-MM-dd HH:mm:ss,
     yyyy/MM/dd HH:mm:ss, yyyy-MM-ddTHH:mm:ssZ (the Z is dropped, the clock
     time kept), MM-dd-yyyy and yyyy-MM-dd. With ``day_first`` the two-two-four
-    shape reads as dd-MM-yyyy and an ISO text without the Z is accepted too.
+    shape reads as dd-MM-yyyy and an ISO text without the Z is accepted too;
+    ``iso_without_zone`` says otherwise.
     Impossible dates and any other text give NULL.
     """
-    canon = _canonical_sale_datetime(c, day_first=day_first, iso_without_zone=day_first)
+    canon = _canonical_sale_datetime(c, day_first=day_first,
+                                     iso_without_zone=day_first if iso_without_zone is None else iso_without_zone)
     return canon.try_cast("timestamp_ntz")
 
 

@@ -33,6 +33,14 @@ def current_mark(watermarks: DataFrame, pipeline: str) -> dt.datetime:
     return row["m"] if row and row["m"] is not None else EPOCH
 
 
+def file_set_key(drops: DataFrame) -> str:
+    """A short text that names the exact set of landing files in ``drops``."""
+    files = drops.select("landing_file").distinct().select(F.xxhash64("landing_file").alias("h"),
+                                                           F.xxhash64("landing_file", F.lit(1)).alias("g"))
+    n, h, g = files.agg(F.count("*"), F.bit_xor("h"), F.bit_xor("g")).first()
+    return f"{n}-{(h or 0) % 2**64:016x}{(g or 0) % 2**64:016x}"
+
+
 def after_mark(records: DataFrame, mark: dt.datetime, time_col: str) -> DataFrame:
     """Records loaded strictly after ``mark`` (pushed down to the scan)."""
     return records.where(F.col(time_col) > ts_literal(mark))

@@ -7,6 +7,7 @@ landing-to-silver load.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,6 +27,8 @@ from tallyhouse.sources import sinks
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 SILVER_ORDER = ["insert_date", "source_file", "source_pos"]  # a record's landing order
 SILVER_COLUMNS = schemas.column_names(schemas.SILVER_SALES)
 
@@ -134,7 +137,7 @@ def sales_date_parse_day_first(spark: SparkSession, tables_dir: str) -> DataFram
     return per_text.select(
         "date_text",
         parse.sale_datetime(F.col("date_text"), day_first=True).alias("day_first"),
-        parse.sale_datetime(F.col("date_text"), day_first=False).alias("month_first"),
+        parse.sale_datetime(F.col("date_text"), day_first=False, iso_without_zone=True).alias("month_first"),
         "n_rows",
     )
 
@@ -154,10 +157,11 @@ END"""
 
 
 def _date_parse_sql() -> str:
-    from tallyhouse.plans.sales_sql import DATE_CANON_SQL
+    from tallyhouse.plans.sales_sql import DATE_CANON_SQL, HMS
     return f"""
 SELECT date_text, TRY_CAST({_day_first_sql()} AS TIMESTAMP) AS day_first,
-       TRY_CAST({DATE_CANON_SQL} AS TIMESTAMP) AS month_first, CAST(COUNT(*) AS BIGINT) AS n_rows
+       TRY_CAST(CASE WHEN regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{HMS}')
+                     THEN replace(date_text, 'T', ' ') ELSE {DATE_CANON_SQL} END AS TIMESTAMP) AS month_first, CAST(COUNT(*) AS BIGINT) AS n_rows
 FROM (SELECT date AS date_text FROM sale_drops WHERE date IS NOT NULL)
 GROUP BY date_text
 """
@@ -274,56 +278,63 @@ class SalesLoadResult:
 
 def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, watermarks: DataFrame,
                store: TableStore, run_ts: dt.datetime | str | None = None,
-               since: dt.datetime | None = None) -> SalesLoadResult:
+               since: dt.datetime | None = None, run_key: str | None = None) -> SalesLoadResult:
     """Landing records -> raw -> silver sales, with rejects and watermark.
 
-    Order of writes: raw partitions, rejects, silver, watermark last, so a
-    stop at any point leaves either the old state or a state a rerun
-    completes. Every write is repeatable. ``since`` replaces the stored
-    mark as the lower bound (a stream passes the mark it started from).
+    Every record goes to raw, each file once however often it is loaded;
+    records newer than the watermark are validated and merged. Order of
+    writes: raw, rejects, silver, watermark last, so a stop at any point
+    leaves either the old state or a state a rerun completes. Every write is
+    repeatable. ``since`` replaces the stored mark as the lower bound (a
+    stream passes the mark it started from). ``run_key`` names what is being
+    loaded (a stream passes its micro-batch); by default it follows from the
+    mark and the exact set of landing files.
     """
     silver = store.read_or("silver_sales", silver)
     watermarks = store.read_or("load_watermarks", watermarks)
-    mark = since if since is not None else I.current_mark(watermarks, schemas.SALES_PIPELINE)
-    batch = I.after_mark(drops, mark, "landed_at")
-    if batch.select("landed_at").limit(1).count() == 0:
-        return SalesLoadResult(silver, watermarks, {"n_input": 0}, True)
-    run_ts = clock.resolve(spark, [(batch, "landed_at"), (silver, "update_date")], run_ts)
-
-    run_key = f"sales:{mark.isoformat()}"
+    old_mark = I.current_mark(watermarks, schemas.SALES_PIPELINE)
+    mark = since if since is not None else old_mark
+    run_key = run_key or f"sales-{I.file_set_key(drops)}-{mark:%Y%m%dT%H%M%S}"
     done = store.done_steps(run_key)
     if "raw" not in done:
-        store.write_batches("raw_sales", S.to_raw(batch).withColumn("batch", F.col("source_file")), "batch")
+        _append_new_files(store, drops, run_key)
         store.mark_step(run_key, "raw")
-    raw = store.read_batches("raw_sales").drop("batch")
-    files = batch.select(F.col("landing_file").alias("source_file")).distinct()
-    extracted = I.after_mark(raw.join(files, "source_file", "left_semi"), mark, "insert_date")
-    annotated = S.validate(extracted).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = S.validated_landing(I.after_mark(drops, mark, "landed_at")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = annotated.agg(
             F.count(F.lit(1)).alias("n_input"),
             F.count_if(F.col("dq_errors") == "").alias("n_valid"),
             F.count_if(F.col("dq_errors") != "").alias("n_invalid"),
-            F.max("insert_date").alias("newest"),
         ).first().asDict()
+        if not counts["n_input"]:
+            return SalesLoadResult(silver, watermarks, counts, True)
+        run_ts = clock.resolve(spark, [(annotated, "insert_date"), (silver, "update_date")], run_ts)
         if "rejects" not in done:
-            rejected = annotated.where(F.col("dq_errors") != "")
-            sinks.write_sales_rejects(store, reject_records(rejected, run_ts))
+            rejected = reject_records(annotated.where(F.col("dq_errors") != ""), run_ts)
+            sinks.write_sales_rejects(store, rejected.withColumn("run", F.lit(run_key)), "run", gather=False)
             store.mark_step(run_key, "rejects")
         if "silver" not in done:
             valid = annotated.where(F.col("dq_errors") == "")
             store.replace("silver_sales", merge_valid_into_silver(silver, valid, run_ts))
             store.mark_step(run_key, "silver")
+        newer = annotated.where(F.col("insert_date") > I.ts_literal(old_mark))
+        store.replace("load_watermarks", I.advance(watermarks, schemas.SALES_PIPELINE, newer, "insert_date"))
     finally:
         annotated.unpersist()
-    old_mark = I.current_mark(watermarks, schemas.SALES_PIPELINE)
-    newer = extracted.where(F.col("insert_date") > I.ts_literal(old_mark))
-    new_marks = I.advance(watermarks, schemas.SALES_PIPELINE, newer, "insert_date")
-    store.replace("load_watermarks", new_marks)
-    counts.pop("newest", None)
+    log.info("%s: %s records in, %s valid, %s rejected", run_key, *counts.values())
     return SalesLoadResult(store.read("silver_sales"), store.read("load_watermarks"), counts, False)
 
 
+def _append_new_files(store: TableStore, drops: DataFrame, run_key: str) -> None:
+    """Append the records of files that no other run has put in raw, as one partition for this run."""
+    raw = S.to_raw(drops).withColumn("batch", F.lit(run_key))
+    there = store.read_batches("raw_sales")
+    if there is not None:
+        known = there.where(F.col("batch").cast("string") != run_key).select("source_file").distinct()
+        raw = raw.join(known, "source_file", "left_anti")
+    store.write_batches("raw_sales", raw.select(*S.RAW_ORDER, "batch"), "batch", gather=False)
+
+
 def sales_restartable_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The landing-to-silver load with its state in ``state_dir``: started
     again after a stop at any point, it skips the finished steps and ends

@@ -21,16 +21,17 @@ CUSTOMER_REJECT_FIELDS = ["customer_id", "customer_name", "email", "region", "lo
                           "join_date", "err_customer_id", "err_email", "err_customer_name"]
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": SECONDS, "timestampFormat": SECONDS}
-_CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "lineSep": "\r\n", "quote": '"', "escape": '"',
+_CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
                 "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_sales_rejects(store: TableStore, rejects: DataFrame, batch_col: str = "source_file") -> None:
+def write_sales_rejects(store: TableStore, rejects: DataFrame, batch_col: str = "source_file",
+                        gather: bool = True) -> None:
     """Rejected sales as JSON, one folder per batch. Money is written as
     numbers with two decimals and never as NaN; NULL fields are kept."""
     out = rejects.select(*SALES_REJECT_FIELDS, F.col(batch_col).alias("batch"))
-    store.write_batches("sales_rejects", out, "batch", fmt="json", **_JSON_OPTIONS)
+    store.write_batches("sales_rejects", out, "batch", fmt="json", gather=gather, **_JSON_OPTIONS)
 
 
 def read_sales_rejects(store: TableStore) -> DataFrame:
@@ -39,7 +40,8 @@ def read_sales_rejects(store: TableStore) -> DataFrame:
     return df.select(*SALES_REJECT_FIELDS)
 
 
-def write_customer_rejects(store: TableStore, rejects: DataFrame, batch_col: str = "landing_file") -> None:
+def write_customer_rejects(store: TableStore, rejects: DataFrame, batch_col: str = "landing_file",
+                           gather: bool = True) -> None:
     """Gate rejects as CSV with a header, one folder per batch. Values are
     written untrimmed; NULLs and empty texts as empty fields; values with
     commas, quotes or line breaks are quoted."""
@@ -47,7 +49,7 @@ def write_customer_rejects(store: TableStore, rejects: DataFrame, batch_col: str
         "customer_id", "customer_name", "email", "region", "loyalty_points",
         F.date_format("landed_at", SECONDS).alias("insert_date"), "join_date",
         "err_customer_id", "err_email", "err_customer_name", F.col(batch_col).alias("batch"))
-    store.write_batches("customer_rejects", out, "batch", fmt="csv", **_CSV_OPTIONS)
+    store.write_batches("customer_rejects", out, "batch", fmt="csv", gather=gather, **_CSV_OPTIONS)
 
 
 def read_customer_rejects(store: TableStore) -> DataFrame:
@@ -59,7 +61,8 @@ def read_customer_rejects(store: TableStore) -> DataFrame:
 def write_fact_layout(facts: DataFrame, path: str, month_col: str = "sales_month") -> None:
     """Write the fact partitioned by sale month, rows sorted inside each
     file by region then time, so a month filter reads only that month's
-    folder and region/time filters skip row groups by their statistics."""
-    (facts.repartition(month_col)
+    folder and region/time filters skip row groups by their statistics.
+    Rows are dealt by range, so several tasks share a large month."""
+    (facts.repartitionByRange(month_col, "region", "transaction_datetime")
      .sortWithinPartitions(month_col, "region", "transaction_datetime")
      .write.mode("overwrite").partitionBy(month_col).parquet(path))

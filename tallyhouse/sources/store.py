@@ -61,8 +61,8 @@ class TableStore:
         version = time.time_ns()
         loc = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
         out = df
-        if partition_by:
-            out = out.repartition(*partition_by)
+        if partition_by:  # by range, so a large partition is shared by several tasks
+            out = out.repartitionByRange(*partition_by, *(sort_within or []))
         if sort_within:
             out = out.sortWithinPartitions(*(partition_by or []), *sort_within)
         writer = out.write.mode("errorifexists")
@@ -94,11 +94,14 @@ class TableStore:
     def batch_path(self, name: str) -> str:
         return f"{self.root}/{name}/batches"
 
-    def write_batches(self, name: str, df: DataFrame, batch_col: str, fmt: str = "parquet", **options) -> None:
+    def write_batches(self, name: str, df: DataFrame, batch_col: str, fmt: str = "parquet", gather: bool = True,
+                      **options) -> None:
         """Write rows into one partition per value of ``batch_col``; a
-        repeated batch replaces its own partition and no other."""
+        repeated batch replaces its own partition and no other. ``gather``
+        brings each batch's rows to one task, for one file per batch; leave
+        it off for large batches."""
         (
-            df.repartition(batch_col)
+            (df.repartition(batch_col) if gather else df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .options(**options)

@@ -40,7 +40,7 @@ def test_sales_load_restarts(spark, sf_tiny, scratch_dir, monkeypatch, method, t
     assert _rows(resumed) == clean
     store = TableStore(spark, scratch_dir + "/again")
     raw = store.read_batches("raw_sales")
-    assert raw.count() == spark.read.parquet(sf_tiny + "/sale_drops.parquet").where("landed_at > '2024-06-30 23:59:59'").count()
+    assert raw.count() == spark.read.parquet(sf_tiny + "/sale_drops.parquet").count()
     # a further run finds nothing new and changes nothing
     assert _rows(S.sales_restartable_load(spark, sf_tiny, scratch_dir + "/again")) == clean
 
