@@ -54,11 +54,12 @@ def log_ratios(docs: DataFrame, text: str, target: str) -> np.ndarray:
     texts = docs.select(F.col(f"`{text}`").cast("string"), F.col(target))
     sums = textarrays.map_arrow(texts, count, "bucket long, every long, good long").groupBy("bucket").agg(
         F.sum("every").alias("every"), F.sum("good").alias("good"))
-    every, good = np.ones(1 << BUCKET_BITS), np.ones(1 << BUCKET_BITS)
+    every, good = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     sums = sums.toArrow()  # one row per bucket at most
-    every[sums["bucket"].to_numpy()] += sums["every"].to_numpy()
-    good[sums["bucket"].to_numpy()] += sums["good"].to_numpy()
-    return np.log(good / good.sum()) - np.log(every / every.sum())
+    every[sums["bucket"].to_numpy()] = sums["every"].to_numpy()
+    good[sums["bucket"].to_numpy()] = sums["good"].to_numpy()
+    # Both counts as if from texts as many as the target's, plus one, so rare n-grams weigh little.
+    return np.log(good + 1) - np.log(every * (good.sum() / max(1, every.sum())) + 1)
 
 
 def _cut(scored: DataFrame, k: int) -> tuple[float, int | None]:

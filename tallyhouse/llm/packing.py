@@ -212,6 +212,8 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", tokens: int = 2048
 
 def _next(plan: dict[str, np.ndarray]) -> np.ndarray:
     """Where the next row of the plan for the same length begins."""
+    if not len(plan["number"]):
+        return plan["number"]
     last = np.append(plan["number"][1:], 0)
     last[np.append(np.diff(plan["length"]) != 0, True)] = np.iinfo(np.int64).max
     return last
