@@ -9,9 +9,11 @@ their drawn seed row and customer through ordinary joins on that number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import run_folder
+
 # Regions a synthetic sale is drawn from.
 SYNTHETIC_REGIONS = ["North", "South", "East", "West"]
 # Discounts a synthetic sale is drawn from (fractions).
@@ -19,6 +21,7 @@ SYNTHETIC_DISCOUNTS = ["0", "0.05", "0.1", "0.15"]
 SYNTHETIC_YEAR = 2023
 PRICE_JITTER = (0.9, 1.1)
 SECONDS = "yyyy-MM-dd HH:mm:ss"
+PLACE_BITS = 33  # of monotonically_increasing_id: the row's place in its partition
 
 OUTPUT = ["transaction_id", "customer_id", "product_id", "product_name", "category", "price", "quantity",
           "discount", "date", "region"]
@@ -30,14 +33,21 @@ def draw(seed: int, i: Column, field: str, n: int | Column) -> Column:
 
 
 def numbered(df: DataFrame, order_col: str, name: str = "idx") -> DataFrame:
-    """``df`` with a dense 0-based number in ``order_col`` order.
+    """``df`` with a dense 0-based number in ``order_col`` order, ties by the other columns.
 
-    The sort is a distributed range sort; numbering then needs only the
-    row count of each sorted partition.
+    The sort is a distributed range sort. Its rows are written once with their
+    partition and place there; a row's number is its place plus the row count
+    of the partitions before, a table with one row per partition.
     """
-    ordered = df.orderBy(order_col)
-    rdd = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return rdd.toDF([*ordered.columns, name])
+    path = run_folder(df.sparkSession, "numbered")
+    ordered = df.orderBy(order_col, *[c for c in df.columns if c != order_col])
+    ordered.withColumn("__at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("__part", F.shiftright("__at", PLACE_BITS))
+    sizes = rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")
+    place = F.col("__at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return rows.join(sizes.select("__part", before.alias("__before")), "__part").select(
+        *df.columns, (F.col("__before") + place).alias(name))
 
 
 def amplify_sales(spark: SparkSession, seed_sales: DataFrame, customers: DataFrame, n: int,

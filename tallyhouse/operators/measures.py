@@ -23,17 +23,6 @@ def _all() -> Window:
     return Window.partitionBy()
 
 
-def fact_cards(facts: DataFrame) -> list[Column]:
-    v = fact_line_value()
-    hv = is_high_value(v)
-    return [
-        F.sum(v).alias("total_sales"),
-        (F.sum(v).cast("double") / F.count(F.lit(1))).alias("avg_sale"),
-        F.count_if(hv).alias("high_value_transactions"),
-        F.sum(F.when(hv, v)).alias("high_value_sales"),
-    ]
-
-
 def customer_cards() -> list[Column]:
     return [
         F.count_distinct("customer_id").alias("total_customers"),
@@ -202,9 +191,18 @@ def sliced_kpis(facts: DataFrame, customers: DataFrame, products: DataFrame, *,
     c = customers
     if customer_region is not None:
         c = c.where(F.col("region") == customer_region)
-    kept = (f.join(c.select("customer_id"), "customer_id", "left_semi")
-             .join(p.select("product_id"), "product_id", "left_semi"))
-    fact_row = kept.agg(*fact_cards(kept))
+    v = fact_line_value()
+    hv = is_high_value(v)
+    sums = f.groupBy("customer_id", "product_id").agg(  # before the joins, so no customer's sales meet in one task
+        F.sum(v).alias("__sales"), F.count(F.lit(1)).alias("__n"), F.count_if(hv).alias("__n_high"),
+        F.sum(F.when(hv, v)).alias("__high"))
+    kept = (sums.join(c.select("customer_id"), "customer_id", "left_semi")
+            .join(p.select("product_id"), "product_id", "left_semi"))
+    fact_row = kept.agg(
+        F.sum("__sales").cast("decimal(24,2)").alias("total_sales"),
+        (F.sum("__sales").cast("double") / F.sum("__n")).alias("avg_sale"),
+        F.coalesce(F.sum("__n_high"), F.lit(0)).cast("bigint").alias("high_value_transactions"),
+        F.sum("__high").cast("decimal(24,2)").alias("high_value_sales"))
     return side_by_side(fact_row, c.agg(*customer_cards())).select(
         "total_sales", "avg_sale", "high_value_transactions", "high_value_sales", "total_customers",
         "total_loyalty_points")
@@ -213,35 +211,31 @@ def sliced_kpis(facts: DataFrame, customers: DataFrame, products: DataFrame, *,
 def drill_down_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Sales at every level of the time and product hierarchies.
 
-    One scan and one aggregation: the six grouping sets of both
-    hierarchies are evaluated together; the grand total is shared.
+    The fact is added up once, by month and product. All levels of both
+    hierarchies are then rolled up together from these few rows; the grand
+    total is the top of both.
     """
-    v = fact_line_value()
-    base = facts.join(products.select("product_id", "category"), "product_id").select(
+    by_month = facts.groupBy(
         F.year("transaction_datetime").alias("year"),
         F.quarter("transaction_datetime").alias("quarter"),
         F.month("transaction_datetime").alias("month"),
-        "category", "product_id", v.alias("__value"),
-    )
+        "product_id",
+    ).agg(F.sum(fact_line_value()).alias("__value"), F.count(F.lit(1)).alias("__n"))
+    base = by_month.join(products.select("product_id", "category"), "product_id")
     sets = [[], ["year"], ["year", "quarter"], ["year", "quarter", "month"], ["category"],
             ["category", "product_id"]]
     cols = ["year", "quarter", "month", "category", "product_id"]
     agg = base.groupingSets([[F.col(c) for c in s] for s in sets], *cols).agg(
-        F.sum("__value").alias("total_sales"), F.count(F.lit(1)).alias("transactions"),
+        F.sum("__value").cast("decimal(24,2)").alias("total_sales"), F.sum("__n").alias("transactions"),
         F.grouping_id(*cols).alias("__gid"))
     # grouping_id bits: year=16, quarter=8, month=4, category=2, product_id=1 (1 = not grouped)
     gid = F.col("__gid")
-    time_rows = agg.where(gid.isin(31, 15, 7, 3)).select(
-        F.lit("time").alias("hierarchy"),
-        F.when(gid == 31, 0).when(gid == 15, 1).when(gid == 7, 2).otherwise(3).alias("level"),
-        "year", "quarter", "month", F.lit(None).cast("string").alias("category"),
-        F.lit(None).cast("string").alias("product_id"), "total_sales", "transactions")
-    product_rows = agg.where(gid.isin(31, 29, 28)).select(
-        F.lit("product").alias("hierarchy"),
-        F.when(gid == 31, 0).when(gid == 29, 1).otherwise(2).alias("level"),
-        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("quarter"),
-        F.lit(None).cast("int").alias("month"), "category", "product_id", "total_sales", "transactions")
-    return time_rows.unionByName(product_rows).withColumn("level", F.col("level").cast("int")).orderBy(
+    place = lambda hierarchy, level: F.struct(F.lit(hierarchy).alias("hierarchy"), F.lit(level).alias("level"))
+    places = (F.when(gid == 31, F.array(place("time", 0), place("product", 0)))
+              .when(gid == 15, F.array(place("time", 1))).when(gid == 7, F.array(place("time", 2)))
+              .when(gid == 3, F.array(place("time", 3))).when(gid == 29, F.array(place("product", 1)))
+              .otherwise(F.array(place("product", 2))))
+    return agg.select(F.inline(places), *cols, "total_sales", "transactions").orderBy(
         "hierarchy", "level", F.asc_nulls_last("year"), F.asc_nulls_last("quarter"), F.asc_nulls_last("month"),
         F.asc_nulls_last("category"), F.asc_nulls_last("product_id"))
 
@@ -263,9 +257,10 @@ def region_scorecard(facts: DataFrame) -> DataFrame:
 
 def monthly_category_trend(facts: DataFrame, products: DataFrame) -> DataFrame:
     v = fact_line_value()
-    j = facts.join(products.select("product_id", "category"), "product_id")
-    per = j.groupBy(F.date_format("transaction_datetime", "yyyy-MM").alias("sales_month"), "category").agg(
-        F.sum(v).alias("total_sales"), F.count(F.lit(1)).alias("transactions"))
+    sums = facts.groupBy(F.date_format("transaction_datetime", "yyyy-MM").alias("sales_month"), "product_id").agg(
+        F.sum(v).alias("__value"), F.count(F.lit(1)).alias("__n"))
+    per = sums.join(products.select("product_id", "category"), "product_id").groupBy("sales_month", "category").agg(
+        F.sum("__value").cast("decimal(24,2)").alias("total_sales"), F.sum("__n").alias("transactions"))
     month = Window.partitionBy("sales_month")
     return per.withColumn("month_share_pct", share_pct("total_sales", month)).orderBy(
         "sales_month", F.asc_nulls_last("category"))

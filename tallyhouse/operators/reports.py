@@ -1,10 +1,10 @@
 """Revenue reports over the gold star.
 
-Each report is an aggregation over the fact, joined to a dimension where
-it needs one attribute of it. Dimensions are unique on their keys, so inner
-joins never multiply fact rows; Spark picks broadcast or shuffle by the
-measured size of the dimension. Aggregations are partial before the
-shuffle, so the shuffle carries one row per group and input partition.
+Each report first adds the fact up by the dimension keys it needs, then joins
+these sums to the dimension and adds them up by its attribute. Dimensions are
+unique on their keys, so inner joins never multiply sums. Aggregations are
+partial before the shuffle, so a customer with a tenth of all sales reaches the
+join as a few rows, not as all its sales.
 """
 
 from __future__ import annotations
@@ -20,14 +20,16 @@ def _valued(facts: DataFrame) -> DataFrame:
 
 
 def sales_by_region_category(facts: DataFrame, products: DataFrame) -> DataFrame:
-    j = _valued(facts).join(products.select("product_id", "category"), "product_id")
-    return (j.groupBy("region", "category").agg(F.sum("__value").alias("total_sales"))
+    sums = _valued(facts).groupBy("region", "product_id").agg(F.sum("__value").alias("__value"))
+    return (sums.join(products.select("product_id", "category"), "product_id").groupBy("region", "category")
+            .agg(F.sum("__value").cast("decimal(24,2)").alias("total_sales"))
             .orderBy(F.asc_nulls_last("region"), F.desc("total_sales")))
 
 
 def top_products(facts: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    j = _valued(facts).join(products.select("product_id", "product_name"), "product_id")
-    return (j.groupBy("product_id", "product_name").agg(F.sum("__value").alias("total_revenue"))
+    sums = _valued(facts).groupBy("product_id").agg(F.sum("__value").alias("total_revenue"))
+    return (sums.join(products.select("product_id", "product_name"), "product_id")
+            .select("product_id", "product_name", "total_revenue")
             .orderBy(F.desc("total_revenue"), F.asc("product_id")).limit(k))
 
 
@@ -50,7 +52,7 @@ def _raw_valued(facts: DataFrame) -> DataFrame:
 
 
 def sales_by_customer_region(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    j = (_raw_valued(facts).drop("region")
+    j = (_raw_valued(facts).groupBy("customer_id", "product_id").agg(F.sum("__raw").alias("__raw"))
          .join(customers.select("customer_id", "region"), "customer_id")
          .join(products.select("product_id", "category"), "product_id"))
     return (j.groupBy("region", "category").agg(F.sum("__raw").cast("decimal(38,4)").alias("total_sales"))
@@ -58,7 +60,8 @@ def sales_by_customer_region(facts: DataFrame, customers: DataFrame, products: D
 
 
 def top_product_names(facts: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    j = _raw_valued(facts).join(products.select("product_id", "product_name"), "product_id")
+    sums = _raw_valued(facts).groupBy("product_id").agg(F.sum("__raw").alias("__raw"))
+    j = sums.join(products.select("product_id", "product_name"), "product_id")
     return (j.groupBy("product_name").agg(F.sum("__raw").cast("decimal(38,4)").alias("total_revenue"))
             .orderBy(F.desc("total_revenue"), F.asc_nulls_last("product_name")).limit(k))
 
@@ -70,8 +73,9 @@ def monthly_sales_trunc(facts: DataFrame) -> DataFrame:
 
 
 def avg_discount_pct_by_customer_region(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    j = facts.select("customer_id", "discount").join(customers.select("customer_id", "region"), "customer_id")
-    return (j.groupBy("region").agg((F.sum(F.col("discount") * 100).cast("double") / F.count("discount")).alias("avg_discount_pct"))
+    sums = facts.groupBy("customer_id").agg(F.sum(F.col("discount") * 100).alias("__sum"), F.count("discount").alias("__n"))
+    j = sums.join(customers.select("customer_id", "region"), "customer_id")
+    return (j.groupBy("region").agg((F.sum("__sum").cast("double") / F.sum("__n")).alias("avg_discount_pct"))
             .orderBy(F.asc_nulls_last("region")))
 
 

@@ -48,7 +48,7 @@ def _texts() -> dict[str, Column]:
             "discount": F.col("discount"), "date": F.col("date")}
 
 
-def _raw_select(drops: DataFrame, with_flags: bool) -> DataFrame:
+def _raw_select(drops: DataFrame, with_flags: bool, **also: Column) -> DataFrame:
     typed = typed_fields()
     texts = _texts()
     failed = {f: parse.failed(texts[f], typed[f]) for f in PARSED_FIELDS}
@@ -67,6 +67,7 @@ def _raw_select(drops: DataFrame, with_flags: bool) -> DataFrame:
         F.col("file_pos").alias("source_pos"),
         errs.alias("parse_errors"),
         *flags,
+        *[value.alias(name) for name, value in also.items()],
     )
 
 
@@ -123,14 +124,16 @@ def validate(raw: DataFrame) -> DataFrame:
     return _clean_and_annotate(raw.withColumns({_flag(f): _listed_failure(f) for f in PARSED_FIELDS}))
 
 
-def validated_landing(drops: DataFrame) -> DataFrame:
+def validated_landing(drops: DataFrame, **also: Column) -> DataFrame:
     """Landing records -> cleaned, annotated rows in one projection.
 
+    ``also`` adds columns by name, computed from the landing record.
+
     Failure flags are computed from the texts directly, so a filter on the
     result that Spark pushes below the projection evaluates each parse a
     bounded number of times.
     """
-    return _clean_and_annotate(_raw_select(drops, with_flags=True))
+    return _clean_and_annotate(_raw_select(drops, with_flags=True, **also))
 
 
 def validation_view(annotated: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import fact_line_value
 from tallyhouse.operators import rules as R
+from tallyhouse.operators.lookup import flag_missing
 from tallyhouse.operators.merge import upsert
 from tallyhouse.schemas import CUSTOMER_ATTRIBUTES, column_names, GOLD_FACTS
 
@@ -58,32 +59,16 @@ def row_violations(silver_sales: DataFrame) -> DataFrame:
     return annotated.where(F.col("violations") != "").select("transaction_id", "violations")
 
 
-def _key_flags(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales with boolean flags telling whether each dimension key exists.
-
-    Dimensions are unique on their keys, so the left joins never multiply
-    sales rows; Spark broadcasts a dimension only when its measured size is
-    under the broadcast threshold.
-    """
-    c_keys = customers.select(F.col("customer_id").alias("__c"), F.lit(True).alias("__has_customer"))
-    p_keys = products.select(F.col("product_id").alias("__p"), F.lit(True).alias("__has_product"))
-    out = sales.join(c_keys, sales["customer_id"] == F.col("__c"), "left").drop("__c")
-    out = out.join(p_keys, out["product_id"] == F.col("__p"), "left").drop("__p")
-    return out.withColumns({
-        "__has_customer": F.coalesce(F.col("__has_customer"), F.lit(False)),
-        "__has_product": F.coalesce(F.col("__has_product"), F.lit(False)),
-    })
-
-
 def qualify_sales(silver_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Silver sales with ``fact_errors``: failed row constraints and missing
     dimension keys, '' when the sale may enter the fact."""
-    flagged = _key_flags(silver_sales, customers, products)
+    flagged = flag_missing(silver_sales, "customer_id", customers, "__no_customer")
+    flagged = flag_missing(flagged, "product_id", products, "__no_product")
     rules = row_constraint_rules(include_lengths=False) + [
-        (MISSING_CUSTOMER, ~F.col("__has_customer")),
-        (MISSING_PRODUCT, ~F.col("__has_product")),
+        (MISSING_CUSTOMER, F.col("__no_customer")),
+        (MISSING_PRODUCT, F.col("__no_product")),
     ]
-    return R.annotate(flagged, rules, "fact_errors").drop("__has_customer", "__has_product")
+    return R.annotate(flagged, rules, "fact_errors").drop("__no_customer", "__no_product")
 
 
 def upsert_facts(facts: DataFrame, qualifying: DataFrame, run_ts: Column,
