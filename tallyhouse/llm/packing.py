@@ -29,6 +29,7 @@ from tallyhouse.session import run_folder
 WORDS_PER_SHARD = 1 << 17
 ENCODED_AT_ONCE = 1 << 12
 WEIGHTS = (1.0, 0.001, 0.001)
+SLICES = 64  # tasks that may share the pieces of one length when these look up their places
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple:
@@ -203,8 +204,9 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", tokens: int = 2048
         "length long, first long, last long, sequence long, each long, before long")
     by_length = steps.groupBy("length").agg(F.sort_array(F.collect_list(F.struct(
         "first", "last", "sequence", "each", "before"))).alias("steps"))
+    by_length = by_length.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long"))))
     at = F.col("number") - F.col("step.first")
-    return (numbered.join(by_length, "length")
+    return (numbered.withColumn("slice", F.col("number") % SLICES).join(by_length, ["length", "slice"])
             .withColumn("step", F.filter("steps", lambda s: (s["first"] <= F.col("number")) & (F.col("number") < s["last"]))[0])
             .select("row", "found", (F.col("step.sequence") + F.floor(at / F.col("step.each"))).alias("sequence_id"),
                     (F.col("step.before") + at % F.col("step.each") * F.col("length")).alias("offset")))
