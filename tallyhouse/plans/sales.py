@@ -315,7 +315,8 @@ def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, waterma
             store.mark_step(run_key, "rejects")
         if "silver" not in done:
             valid = annotated.where(F.col("dq_errors") == "")
-            store.replace("silver_sales", merge_valid_into_silver(silver, valid, run_ts))
+            store.merge("silver_sales", "transaction_id", valid, silver,
+                        lambda target: merge_valid_into_silver(target, valid, run_ts))
             store.mark_step(run_key, "silver")
         newer = annotated.where(F.col("insert_date") > I.ts_literal(old_mark))
         store.replace("load_watermarks", I.advance(watermarks, schemas.SALES_PIPELINE, newer, "insert_date"))

@@ -7,6 +7,9 @@ fresh version folder, and only after it succeeded is a pointer record
 appended to the table's log. Readers follow the newest pointer. A write that
 dies half way leaves an unreferenced folder and the table unchanged.
 
+A table that loads merge into is kept in buckets of its key. A merge writes only
+the buckets that hold keys of its source and points to the others where they are.
+
 Append-style tables (raw layers, rejects) are partitioned by batch and
 written with dynamic partition overwrite, so repeating a batch replaces its
 partition instead of adding rows twice.
@@ -16,44 +19,87 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG_SCHEMA = "version bigint, location string"
+_LOG_SCHEMA = "version bigint, location string, part int"
+WHOLE, COLUMNS = -1, -2  # parts that are no bucket: a table in one piece; an empty file that carries the columns
+SLICES = 8  # tasks that may share the writing of one bucket
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under the folder ``root``.
+
+    ``buckets`` is the number of buckets of merged tables. Choose it once for a
+    warehouse, so that a bucket holds a few gigabytes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     # -- versioned tables -------------------------------------------------
     def _log_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
 
-    def location(self, name: str) -> str | None:
-        """Folder of the newest committed version, or None."""
+    def locations(self, name: str) -> dict[int, str]:
+        """Folder of the newest committed version of each part; empty for an unknown table."""
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_dir(name))
         except AnalysisException:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("location").first()
-        return row[0] if row else None
+            return {}
+        newest = log.groupBy("part").agg(F.max("version").alias("version"), F.max_by("location", "version").alias("at"))
+        rows = sorted(newest.collect(), key=lambda r: r.version)  # at most one row per bucket
+        if rows and rows[-1].part == WHOLE:
+            return {WHOLE: rows[-1]["at"]}
+        return {r.part: r["at"] for r in rows if r.part != WHOLE}
 
     def exists(self, name: str) -> bool:
-        return self.location(name) is not None
+        return bool(self.locations(name))
 
     def read(self, name: str) -> DataFrame:
-        loc = self.location(name)
-        if loc is None:
+        found = self.locations(name)
+        if not found:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(loc)
+        return self.spark.read.parquet(*found.values())
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
-        loc = self.location(name)
-        return default if loc is None else self.spark.read.parquet(loc)
+        found = self.locations(name)
+        return self.spark.read.parquet(*found.values()) if found else default
+
+    def _commit(self, name: str, version: int, parts: dict[int, str]) -> None:
+        """Point the table to new parts, all at once: they are one file of the log."""
+        rows = [(version, location, part) for part, location in parts.items()]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_dir(name))
+
+    def merge(self, name: str, key: str, source: DataFrame, initial: DataFrame,
+              merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge into a table kept in buckets of ``key``.
+
+        ``merged`` gets the table's rows in the buckets that hold keys of
+        ``source`` and returns what these buckets hold from now on. The first
+        merge starts from ``initial``, or from the table in one piece if there
+        is one, and writes all buckets.
+        """
+        version = time.time_ns()
+        loc = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
+        bucket, there, parts = F.pmod(F.hash(key), F.lit(self.buckets)), self.locations(name), {}
+        if COLUMNS in there:
+            touched = [r[0] for r in source.select(bucket).distinct().collect()]  # at most all bucket numbers
+            target = self.spark.read.parquet(there[COLUMNS], *(there[b] for b in touched if b in there))
+        else:
+            target = self.read_or(name, initial)
+            parts[COLUMNS] = f"{loc}-columns"
+            self.spark.createDataFrame([], target.schema).write.parquet(parts[COLUMNS])
+        rows = merged(target).withColumn("bucket", bucket)
+        (rows.repartition("bucket", F.pmod(F.xxhash64(key), F.lit(SLICES)))
+         .write.mode("errorifexists").partitionBy("bucket").parquet(loc))
+        written = self.spark.read.schema(rows.schema).parquet(loc).select("bucket").distinct().collect()
+        self._commit(name, version, parts | {r.bucket: f"{loc}/bucket={r.bucket}" for r in written})
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> str:
@@ -69,9 +115,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(loc)
-        self.spark.createDataFrame([(version, loc)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self._log_dir(name)
-        )
+        self._commit(name, version, {WHOLE: loc})
         return loc
 
     # -- step checkpoints ---------------------------------------------------

@@ -92,3 +92,21 @@ def test_one_large_month_is_written_by_several_tasks(spark, scratch_dir):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert len([f for f in os.listdir(scratch_dir + "/facts/sales_month=2024-07") if f.endswith(".parquet")]) > 1
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    silver = spark.createDataFrame([], schemas.CUSTOMERS)
+    first = [{"customer_id": f"C{i}"} for i in range(100)]
+    change = [{"customer_id": "C7", "customer_name": "Eve"}]
+    store = TableStore(spark, scratch_dir)
+    C.load_customers(spark, _drops(spark, "a", *first), silver, store)
+    before = store.locations("silver_customers")
+    changed = C.load_customers(spark, _drops(spark, "b", *change), silver, store).silver
+    after = store.locations("silver_customers")
+    assert len(before) > 10 and len([b for b in before if after[b] != before[b]]) == 1
+    full = C.merge_customers(C.merge_customers(silver, C.newest_clean_per_id(_drops(spark, "a", *first)), datetime(2024, 7, 1)),
+                             C.newest_clean_per_id(_drops(spark, "b", *change)), datetime(2024, 7, 1))
+    rows = lambda d: sorted(map(tuple, d.drop("update_date").collect()))
+    assert rows(changed) == rows(full)
+    store.replace("silver_customers", full.limit(3))
+    assert store.read("silver_customers").count() == 3
