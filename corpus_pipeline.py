@@ -30,8 +30,11 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten of them or more share; one left without any word goes."""
-    found = lines.drop_shared_lines(docs, min_docs=10, keep=[c for c in docs.columns if c != "text"])
+    """Documents without the lines that ten of them or more share; one left without any word goes.
+
+    The document with the smallest id keeps such a line, so one of many copies stays.
+    """
+    found = lines.drop_shared_lines(docs, min_docs=10, keep=[c for c in docs.columns if c != "text"], keeper="doc_id")
     return _with_text(found, docs.columns).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 

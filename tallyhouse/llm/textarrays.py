@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,16 +143,19 @@ def map_arrow(table: DataFrame, work: Callable, schema: T.StructType | str) -> D
     return table.mapInArrow(work, schema)
 
 
-def with_found(docs: DataFrame, text: str, make: Callable, found: str, keep: list[str] | None = None) -> DataFrame:
+def with_found(docs: DataFrame, text: str, make: Callable, found: str, keep: list[str] | None = None,
+               beside: tuple[Column, ...] = ()) -> DataFrame:
     """Run a function over the texts, batch by batch, beside the rows they came from.
 
     ``make()`` runs once per task and returns a function from an Arrow string
-    column to the columns that ``found`` (a DDL string) declares. The result has
+    column, and one for each of ``beside``, to the columns that ``found`` (a DDL
+    string) declares. The result has
     two struct columns, so no names clash: ``row`` with the columns in ``keep``
     (default: all), and ``found``.
     """
     kept = F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)])
-    packed = docs.select(kept.alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
+    packed = docs.select(kept.alias("row"), F.col(f"`{text}`").cast("string").alias("text"),
+                         *(c.alias(f"beside_{i}") for i, c in enumerate(beside)))
     kind = T._parse_datatype_string(found)
     schema = T.StructType([packed.schema["row"], T.StructField("found", kind)])
 
@@ -163,7 +166,7 @@ def with_found(docs: DataFrame, text: str, make: Callable, found: str, keep: lis
         function = make()
         for batch in batches:
             if batch.num_rows:
-                columns = function(batch.column("text"))
+                columns = function(*batch.columns[1:])
                 arrays = [(x if isinstance(x := columns[f.name], pa.Array) else pa.array(x)).cast(f.type) for f in target]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), pa.StructArray.from_arrays(arrays, fields=list(target))], ["row", "found"])

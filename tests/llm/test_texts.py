@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyhouse.llm import decontaminate, importance, language, lines, ngram_lm, rules, simhash, textarrays
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -42,6 +43,16 @@ def test_shared_lines_go(odd_docs, odd_texts, no_docs):
     assert lines.drop_shared_lines(no_docs).count() == 0
 
 
+def test_one_document_keeps_each_shared_line(spark):
+    copy = "\n".join(f"line {i} of a text with many copies" for i in range(5))
+    rows = [(i, f"{copy}\nonly in {i}" if i == 7 else copy) for i in range(30, 2, -1)] + [(None, "no id")] * 12
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = lines.drop_shared_lines(docs, min_docs=10, keeper="doc_id").select("row.doc_id", "found.text").collect()
+    assert {(r.doc_id, r.text) for r in found if r.text} == {(3, copy), (7, "only in 7"), (None, "no id")}
+    kept = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_shared_lines(spark, docs, ""), "")
+    assert (3, copy) in {tuple(r) for r in kept.collect()}
+
+
 def test_perfect_hash_is_minimal():
     line, check = (textarrays.mix(np.arange(5000, dtype=np.uint64) + np.uint64(k)) for k in (1, 10**6))
     hashed = lines.perfect_hash(line, check)
