@@ -26,7 +26,8 @@ def _with_text(found: DataFrame, columns: list[str]) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that every quality rule lets pass."""
-    return rules.keep_good(docs)
+    abusive = rules.abusive(rules.learn_abusive_terms(docs, read_table(spark, tables_dir, "labels")))
+    return rules.keep_good(docs, rules=(*rules.BASE_RULES, *rules.FORM_RULES, abusive))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's base measures and whether it passes them and the cascade of style rules."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    style = rules.rejected(F.col("text"), rules.order_rules(docs, "text", rules.STYLE_RULES))
+    abusive = rules.abusive(rules.learn_abusive_terms(docs, read_table(spark, tables_dir, "labels")))
+    style = rules.rejected(F.col("text"), rules.order_rules(docs, "text", (*rules.FORM_RULES, abusive)))
     failed = rules.base_failed(F.col("m.n_words"), F.col("m.n_repeat_words"))
     return (docs.select("doc_id", "text", rules.measures(F.col("text")).alias("m"))
             .select("doc_id", "m.*", failed.alias("base_failed"), F.when(failed, False).otherwise(~style).alias("kept")))

@@ -4,13 +4,15 @@ Each rule says whether it rejects a text. A sample shows what each rule costs
 and how often it rejects; the rules then run in the order of rejections per
 cost, and a text that one rule rejects reaches no later one. The verdict doesn't
 depend on the order, only the time does.
+
+Abusive texts are told by how many of their words are abusive terms. Those are
+learned from labelled documents, so they cover the languages that these have.
 """
 
 from __future__ import annotations
 
-import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
 SAMPLE_TEXTS = 500
+TERM_RATIO = 20
 
-#: Insults that mark abusive texts.
+#: Abusive terms known without labelled documents.
 INSULTS = ("clown", "creep", "disgusting", "dumb", "freak", "idiot", "idiotic", "imbecile", "jerk", "loser", "moron",
            "moronic", "pathetic", "scum", "scumbag", "stupid", "trash", "ugly", "vermin", "worthless")
 
@@ -82,15 +85,44 @@ class Rule:
     rejects: Callable[[Column], Column]
 
 
+def terms(text: Column) -> Column:
+    """The runs of letters in a text, in lower case."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+"), lambda w: w != "")
+
+
+def learn_abusive_terms(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
+                        toxic: str = "toxic") -> list[str]:
+    """Terms that toxic documents hold ``TERM_RATIO`` times as often as clean ones, and ``INSULTS``.
+
+    ``labels`` says by ``id`` whether a document is toxic (1) or clean (0). One
+    clean document more than counted is assumed for each term, so that a term
+    needs several toxic documents to count.
+    """
+    known = labels.select(F.col(f"`{id}`").alias("id"), (F.col(f"`{toxic}`") == 1).alias("toxic")).dropna()
+    n_toxic, n_clean = known.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    texts = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    held = texts.join(known, "id").select("toxic", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+    counts = held.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    found = counts.filter(F.col("toxic") * float(n_clean) >= TERM_RATIO * (F.col("clean") + 1) * float(n_toxic))
+    return sorted({*INSULTS, *(r.term for r in found.filter("toxic > 2").select("term").collect())})
+
+
+def abusive(known: Iterable[str]) -> Rule:
+    """Rejects texts where at least two words, and more than one in a hundred, are ``known`` terms."""
+    known = list(known)
+    hits = lambda w: F.size(F.filter(w, lambda x: x.isin(known)))
+    return Rule("abusive", lambda t: _let(terms(t), lambda w: _let(hits(w), lambda n: (n > 1) & (100 * n > F.size(w)))))
+
+
 BASE_RULES = (
     Rule("short_or_repetitive", lambda t: _let(words(t), lambda w: base_failed(F.size(w), repeated_words(w)))),
 )
-STYLE_RULES = (
+FORM_RULES = (
     Rule("symbols", lambda t: 10 * symbols(t) > word_chars(t)),
     Rule("capitals", lambda t: 2 * F.regexp_count(t, F.lit(r"\p{Lu}")) > word_chars(t)),
     Rule("repeated_lines", lambda t: 2 * duplicate_lines(t) > F.size(F.split(t, "\n"))),
-    Rule("insults", lambda t: t.rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, INSULTS))})\b")),
 )
+STYLE_RULES = (*FORM_RULES, abusive(INSULTS))
 
 
 def order_rules(docs: DataFrame, text: str, rules: tuple[Rule, ...], sample: int = SAMPLE_TEXTS) -> list[Rule]:
