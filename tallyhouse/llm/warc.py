@@ -122,8 +122,9 @@ def _opens_record(window: _Window, at: int) -> bool:
         while len(head) < 5:
             if at >= len(window.held) and not window.more():
                 return False
-            head += unpacker.decompress(window.held[at:at + 4096], 5 - len(head))
-            at += 4096
+            piece = window.held[at:at + 4096]  # shorter where the bytes read so far end
+            head += unpacker.decompress(piece, 5 - len(head))
+            at += len(piece)
             if unpacker.eof:
                 break
     except zlib.error:
