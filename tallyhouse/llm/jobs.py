@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
-    balance, decontaminate, importance, language, lines, ngram_lm, packing, rules, simhash, warc,
+    balance, decontaminate, importance, language, lines, ngram_lm, packing, rules, secrets, simhash, warc,
 )
 from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import read_table
@@ -96,6 +96,17 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
 
 
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: those that stand openly, counted and as a digest, and all with those in encoded parts."""
+    found = secrets.scan(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    plain = F.filter("found.spans", lambda s: s["encodings"] == "")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secrets.KINDS]
+    return found.select("row.doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed(F.col("found.spans")).alias("spans"), F.col("found.closed").alias("n_closed"))
+
+
 def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likeness to good documents, and whether it is in the sample.
 
