@@ -101,9 +101,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secrets.scan(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
     plain = F.filter("found.spans", lambda s: s["encodings"] == "")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in secrets.KINDS]
-    return found.select("row.doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
+    number = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("row.doc_id", *map(number, secrets.KINDS), F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("found.spans")).alias("spans"), F.col("found.closed").alias("n_closed"))
 
 
