@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 SAMPLE_TEXTS = 500
 TERM_RATIO = 20
-
-#: Abusive terms known without labelled documents.
-INSULTS = ("clown", "creep", "disgusting", "dumb", "freak", "idiot", "idiotic", "imbecile", "jerk", "loser", "moron",
-           "moronic", "pathetic", "scum", "scumbag", "stupid", "trash", "ugly", "vermin", "worthless")
+LABELLED_TEXTS = 20_000
+MOST_TERMS = 2_000
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -91,20 +89,32 @@ def terms(text: Column) -> Column:
 
 
 def learn_abusive_terms(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
-                        toxic: str = "toxic") -> list[str]:
-    """Terms that toxic documents hold ``TERM_RATIO`` times as often as clean ones, and ``INSULTS``.
-
-    ``labels`` says by ``id`` whether a document is toxic (1) or clean (0). One
-    clean document more than counted is assumed for each term, so that a term
-    needs several toxic documents to count.
+                        toxic: str = "toxic", most_texts: int = LABELLED_TEXTS, most_terms: int = MOST_TERMS) -> list[str]:
+    """Terms that toxic documents hold ``TERM_RATIO`` times as often as clean ones.
+
+    ``labels`` says by ``id`` whether a document is toxic (1) or clean (0). About
+    ``most_texts`` of either kind are learned from, drawn by a hash of their id,
+    so only their ids go to the tasks and no text is shuffled. One clean document
+    more than counted is assumed for each term, so that a term needs several toxic
+    documents to count; of more than ``most_terms`` terms, those that most toxic
+    documents hold are taken. Null texts hold no term; without toxic documents, or
+    in an empty table, there are none. A row that is repeated counts each time.
     """
     known = labels.select(F.col(f"`{id}`").alias("id"), (F.col(f"`{toxic}`") == 1).alias("toxic")).dropna()
-    n_toxic, n_clean = known.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    share = {r.toxic: most_texts / r["count"] for r in known.groupBy("toxic").count().collect()}
+    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6
+    chosen = known.filter(draw < F.when(F.col("toxic"), share.get(True, 0.0)).otherwise(share.get(False, 0.0)))
     texts = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    held = texts.join(known, "id").select("toxic", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
-    counts = held.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    found = counts.filter(F.col("toxic") * float(n_clean) >= TERM_RATIO * (F.col("clean") + 1) * float(n_toxic))
-    return sorted({*INSULTS, *(r.term for r in found.filter("toxic > 2").select("term").collect())})
+    held = texts.join(F.broadcast(chosen), "id").select("toxic", F.array_distinct(terms(F.col("text"))).alias("terms")).persist()
+    try:
+        n_toxic, n_clean = held.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+        counts = held.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+            F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+        telling = F.col("toxic") * float(n_clean) >= TERM_RATIO * (F.col("clean") + 1) * float(n_toxic)
+        found = counts.filter(telling & (F.col("toxic") > 2)).orderBy(F.desc("toxic"), "term").limit(most_terms)
+        return sorted(r.term for r in found.collect())
+    finally:
+        held.unpersist()
 
 
 def abusive(known: Iterable[str]) -> Rule:
@@ -122,20 +132,28 @@ FORM_RULES = (
     Rule("capitals", lambda t: 2 * F.regexp_count(t, F.lit(r"\p{Lu}")) > word_chars(t)),
     Rule("repeated_lines", lambda t: 2 * duplicate_lines(t) > F.size(F.split(t, "\n"))),
 )
-STYLE_RULES = (*FORM_RULES, abusive(INSULTS))
 
 
 def order_rules(docs: DataFrame, text: str, rules: tuple[Rule, ...], sample: int = SAMPLE_TEXTS) -> list[Rule]:
-    """The rules by falling rejections per second, measured on ``sample`` texts."""
-    texts = docs.select(F.col(f"`{text}`").alias("text")).filter("text is not null").limit(sample).persist()
+    """The rules by falling rejections per second, measured on about ``sample`` texts from all over the table.
+
+    What a job takes that tests nothing is taken off each rule's time.
+    """
+    share = min(1.0, sample / max(1, docs.count()))
+    texts = docs.select(F.col(f"`{text}`").alias("text")).sample(share, seed=1).filter("text is not null").coalesce(1).persist()
+
+    def timed(test: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        return texts.filter(test).count(), time.perf_counter() - began
+
     try:
         if not texts.count():
             return list(rules)
+        idle = min(timed(F.length("text") < 0)[1] for _ in range(3))
         worth = {}
         for rule in rules:
-            began = time.perf_counter()
-            rejected = texts.filter(rule.rejects(F.col("text"))).count()
-            worth[rule.name] = (rejected + 0.5) / (time.perf_counter() - began)
+            rejected, seconds = timed(rule.rejects(F.col("text")))
+            worth[rule.name] = (rejected + 0.5) / max(seconds - idle, 1e-3)
         return sorted(rules, key=lambda r: worth[r.name], reverse=True)
     finally:
         texts.unpersist()
@@ -149,7 +167,7 @@ def rejected(text: Column, ordered: list[Rule]) -> Column:
     return verdict
 
 
-def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = BASE_RULES + STYLE_RULES) -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = BASE_RULES + FORM_RULES) -> DataFrame:
     """The rows whose text no rule rejects, with all their columns.
 
     A null text counts as an empty one, which the base rule rejects as too short.

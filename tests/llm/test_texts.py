@@ -191,15 +191,15 @@ def test_abusive_terms_are_learned_and_counted_per_word(spark, no_docs):
     rows = [(i, " ".join([*plain, "Blödkopf!" if i % 4 == 0 else "Nachbar."] * 4), int(i % 4 == 0)) for i in range(80)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     learned = rules.learn_abusive_terms(docs.drop("toxic"), docs.select("doc_id", "toxic"))
-    assert set(learned) == {*rules.INSULTS, "blödkopf"}
+    assert learned == ["blödkopf"]
     rejected = rules.abusive(learned).rejects(F.col("text"))
     assert docs.filter(rejected != (F.col("toxic") == 1)).count() == 0
-    long = spark.createDataFrame([(" ".join(plain * 20) + " trash",)], "text string")
+    long = spark.createDataFrame([(" ".join(plain * 20) + " Blödkopf",)], "text string")
     assert long.filter(rejected).count() == 0
-    assert rules.learn_abusive_terms(no_docs, docs.select("doc_id", "toxic").limit(0)) == sorted(rules.INSULTS)
+    assert rules.learn_abusive_terms(no_docs, docs.select("doc_id", "toxic").limit(0)) == []
 
 
 def test_rule_order_leaves_the_verdict(odd_docs):
     text = F.col("text")
-    both = [rules.rejected(text, order) for order in (list(rules.STYLE_RULES), list(rules.STYLE_RULES)[::-1])]
+    both = [rules.rejected(text, order) for order in (list(rules.FORM_RULES), list(rules.FORM_RULES)[::-1])]
     assert odd_docs.filter(both[0] != both[1]).count() == 0
