@@ -7,16 +7,18 @@ quarantine, promotion, key checks and the fact's file layout.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import incremental as I
 from tallyhouse.operators import quality as Q
 from tallyhouse.operators import star
+from tallyhouse.operators.merge import upsert
 from tallyhouse.plans import clock
 from tallyhouse.session import run_folder
 from tallyhouse.sources import sinks
@@ -81,25 +83,51 @@ GOLD_PRODUCTS_DERIVE_SQL = _products_sql(
 class PromotionResult:
     facts: DataFrame
     quarantine: DataFrame
+    months: list[int]  # those rewritten, as yyyyMM
+
+
+def month_number(time: str) -> Column:
+    """The month of a time as the number yyyyMM; 0 for NULL."""
+    return F.coalesce(100 * F.year(time) + F.month(time), F.lit(0))
+
+
+def write_fact_months(store: TableStore, facts: DataFrame, changed: Callable[[DataFrame], DataFrame],
+                      touched: Callable[[], list[int]]) -> list[int]:
+    """Rewrite some months of the stored fact (all of ``facts`` the first time), sorted by region and time."""
+    return store.rewrite("gold_facts", month_number("transaction_datetime"), touched, facts, changed, "transaction_id",
+                         ["region", "transaction_datetime"], **sinks.LOOKUP_OPTIONS)
 
 
 def promote_facts(spark: SparkSession, silver_sales: DataFrame, facts: DataFrame, customers: DataFrame,
                   products: DataFrame, store: TableStore, run_ts) -> PromotionResult:
-    """Qualify silver sales, quarantine the rest with reasons, merge the
-    qualifying ones into the fact and write it partitioned by sale month."""
+    """Qualify silver sales, quarantine the rest with reasons and merge the
+    qualifying ones into the fact.
+
+    The fact is kept by sale month. Only months that hold one of these sales,
+    before or after, are rewritten; ``fact_months`` tells where each sale is, since
+    a corrected date can move it.
+    """
     qualified = star.qualify_sales(silver_sales, customers, products).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = qualified.where(F.col("fact_errors") != "")
-        store.replace("fact_quarantine", bad)
+        store.replace("fact_quarantine", qualified.where(F.col("fact_errors") != ""))
         good = qualified.where(F.col("fact_errors") == "")
-        merged = star.upsert_facts(facts, good, clock.column(run_ts))
-        store.replace("gold_facts", merged.withColumn(
-            "sales_month", F.date_format("transaction_datetime", "yyyy-MM")),
-            partition_by=["sales_month"], sort_within=["region", "transaction_datetime"])
+        dated = good.select("transaction_id", month_number("date").alias("month"))
+        keep_months = lambda source, initial: store.merge("fact_months", "transaction_id", source, initial, lambda target: upsert(
+            target, source, "transaction_id", overwrite=["month"], run_ts=F.lit(None), insert_col="__none", stamp_col="__none"))
+
+        def touched() -> list[int]:
+            if not store.exists("fact_months"):
+                held = store.read("gold_facts").select("transaction_id", month_number("transaction_datetime").alias("month"))
+                keep_months(held.limit(0), held)
+            before = store.read("fact_months").join(dated.select("transaction_id"), "transaction_id", "left_semi")
+            return [r.month for r in dated.unionByName(before).select("month").distinct().collect()]
+
+        months = write_fact_months(store, facts, lambda target: star.upsert_facts(target, good, clock.column(run_ts)), touched)
+        if store.exists("fact_months"):
+            keep_months(dated, dated)
     finally:
         qualified.unpersist()
-    out = store.read("gold_facts").select(*star.FACT_COLUMNS)
-    return PromotionResult(out, store.read("fact_quarantine"))
+    return PromotionResult(store.read("gold_facts").select(*star.FACT_COLUMNS), store.read("fact_quarantine"), months)
 
 
 def gold_facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

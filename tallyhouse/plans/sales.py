@@ -297,7 +297,7 @@ def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, waterma
     run_key = run_key or f"sales-{I.file_set_key(drops)}-{mark:%Y%m%dT%H%M%S}"
     done = store.done_steps(run_key)
     if "raw" not in done:
-        _append_new_files(store, drops, run_key)
+        append_new_files(store, drops, run_key)
         store.mark_step(run_key, "raw")
     annotated = S.validated_landing(I.after_mark(drops, mark, "landed_at")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -326,7 +326,7 @@ def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, waterma
     return SalesLoadResult(store.read("silver_sales"), store.read("load_watermarks"), counts, False)
 
 
-def _append_new_files(store: TableStore, drops: DataFrame, run_key: str) -> None:
+def append_new_files(store: TableStore, drops: DataFrame, run_key: str) -> None:
     """Append the records of files that no other run has put in raw, as one partition for this run."""
     raw = S.to_raw(drops).withColumn("batch", F.lit(run_key))
     there = store.read_batches("raw_sales")

@@ -20,6 +20,11 @@ SALES_REJECT_FIELDS = ["transaction_id", "customer_id", "product_id", "product_n
 CUSTOMER_REJECT_FIELDS = ["customer_id", "customer_name", "email", "region", "loyalty_points", "insert_date",
                           "join_date", "err_customer_id", "err_email", "err_customer_name"]
 
+# Parquet Bloom filters of the fact: a lookup of a customer or product skips row groups that can't hold it.
+# Each filter is as large as its row group needs.
+LOOKUP_OPTIONS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("customer_id", "product_id")} | {
+    "parquet.bloom.filter.adaptive.enabled": "true"}
+
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": SECONDS, "timestampFormat": SECONDS}
 _CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
                 "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
@@ -66,3 +71,11 @@ def write_fact_layout(facts: DataFrame, path: str, month_col: str = "sales_month
     (facts.repartitionByRange(month_col, "region", "transaction_datetime")
      .sortWithinPartitions(month_col, "region", "transaction_datetime")
      .write.mode("overwrite").partitionBy(month_col).parquet(path))
+
+
+def write_fact_by_product(facts: DataFrame, path: str) -> None:
+    """Write the fact sorted by product, so a product's sales lie in few row
+    groups, with Bloom filters that lead to a customer's. A product with very
+    many sales is shared among tasks."""
+    (facts.repartitionByRange("product_id", "transaction_id").sortWithinPartitions("product_id", "transaction_id")
+     .write.mode("overwrite").options(**LOOKUP_OPTIONS).parquet(path))

@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOG_SCHEMA = "version bigint, location string, part int"
@@ -53,23 +53,27 @@ class TableStore:
         except AnalysisException:
             return {}
         newest = log.groupBy("part").agg(F.max("version").alias("version"), F.max_by("location", "version").alias("at"))
-        rows = sorted(newest.collect(), key=lambda r: r.version)  # at most one row per bucket
-        if rows and rows[-1].part == WHOLE:
-            return {WHOLE: rows[-1]["at"]}
-        return {r.part: r["at"] for r in rows if r.part != WHOLE}
+        rows = {r.part: r for r in newest.collect()}  # at most one row per bucket
+        whole = rows.pop(WHOLE, None)
+        # Buckets from before the table was last replaced hold rows that it no longer has.
+        later = {part: r["at"] for part, r in rows.items() if whole is None or r.version > whole.version}
+        return later or ({WHOLE: whole["at"]} if whole else {})
 
     def exists(self, name: str) -> bool:
         return bool(self.locations(name))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, parts: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows, or only those of some ``parts``."""
         found = self.locations(name)
+        if parts is not None and COLUMNS in found:
+            found = {p: at for p, at in found.items() if p == COLUMNS or p in parts}
         if not found:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(*found.values())
+        return self.spark.read.parquet(*set(found.values()))
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         found = self.locations(name)
-        return self.spark.read.parquet(*found.values()) if found else default
+        return self.spark.read.parquet(*set(found.values())) if found else default
 
     def _commit(self, name: str, version: int, parts: dict[int, str]) -> None:
         """Point the table to new parts, all at once: they are one file of the log."""
@@ -81,25 +85,42 @@ class TableStore:
         """Merge into a table kept in buckets of ``key``.
 
         ``merged`` gets the table's rows in the buckets that hold keys of
-        ``source`` and returns what these buckets hold from now on. The first
-        merge starts from ``initial``, or from the table in one piece if there
-        is one, and writes all buckets.
+        ``source`` and returns what these buckets hold from now on.
+        """
+        bucket = F.pmod(F.hash(key), F.lit(self.buckets))
+        touched = lambda: [r[0] for r in source.select(bucket).distinct().collect()]  # at most all bucket numbers
+        self.rewrite(name, bucket, touched, initial, merged, key)
+
+    def rewrite(self, name: str, part: Column, touched: Callable[[], list[int]], initial: DataFrame,
+                changed: Callable[[DataFrame], DataFrame], key: str, sort_within: Sequence[str] = (), **options) -> list[int]:
+        """Rewrite some parts of a table, given by the number ``part`` of each row, and leave the others where they are.
+
+        ``changed`` gets the rows of the parts in ``touched()`` and returns all
+        rows that these parts hold from now on. The first time it gets ``initial``,
+        or the table in one piece if there is one, and all parts are written.
+        Returns the parts written. Rows of one part are shared among tasks by ``key``.
         """
         version = time.time_ns()
         loc = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
-        bucket, there, parts = F.pmod(F.hash(key), F.lit(self.buckets)), self.locations(name), {}
+        there, parts = self.locations(name), {}
         if COLUMNS in there:
-            touched = [r[0] for r in source.select(bucket).distinct().collect()]  # at most all bucket numbers
-            target = self.spark.read.parquet(there[COLUMNS], *(there[b] for b in touched if b in there))
+            numbers = touched()
+            target = self.read(name, numbers)
+            parts = {b: there[COLUMNS] for b in numbers if b in there}  # a part that lost its last row stays empty
         else:
             target = self.read_or(name, initial)
+        rows = changed(target)
+        if COLUMNS not in there:
             parts[COLUMNS] = f"{loc}-columns"
-            self.spark.createDataFrame([], target.schema).write.parquet(parts[COLUMNS])
-        rows = merged(target).withColumn("bucket", bucket)
-        (rows.repartition("bucket", F.pmod(F.xxhash64(key), F.lit(SLICES)))
-         .write.mode("errorifexists").partitionBy("bucket").parquet(loc))
+            self.spark.createDataFrame([], rows.schema).write.parquet(parts[COLUMNS])
+        rows = rows.withColumn("bucket", part).repartition("bucket", F.pmod(F.xxhash64(key), F.lit(SLICES)))
+        if sort_within:
+            rows = rows.sortWithinPartitions("bucket", *sort_within)
+        rows.write.mode("errorifexists").options(**options).partitionBy("bucket").parquet(loc)
         written = self.spark.read.schema(rows.schema).parquet(loc).select("bucket").distinct().collect()
-        self._commit(name, version, parts | {r.bucket: f"{loc}/bucket={r.bucket}" for r in written})
+        parts |= {r.bucket: f"{loc}/bucket={r.bucket}" for r in written}
+        self._commit(name, version, parts)
+        return sorted(p for p in parts if p >= 0)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> str:

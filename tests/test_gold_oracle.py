@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.plans import gold as G
+from tallyhouse.plans import recall, summary
 from tests.oracle import assert_same
 
 CASES = [
@@ -15,6 +16,8 @@ CASES = [
     (G.gold_foreign_key_check, G.GOLD_FOREIGN_KEY_CHECK_SQL),
     (G.gold_row_constraints, G.GOLD_ROW_CONSTRAINTS_SQL),
     (G.gold_fact_layout_write, G.GOLD_FACT_LAYOUT_WRITE_SQL),
+    (summary.sales_summary_refresh, summary.SALES_SUMMARY_REFRESH_SQL),  # so few buyers are counted exactly
+    (recall.product_recall_notice, recall.PRODUCT_RECALL_NOTICE_SQL),
 ]
 
 
