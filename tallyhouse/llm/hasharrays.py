@@ -53,7 +53,7 @@ def index(keys: np.ndarray, bits: int) -> dict[str, np.ndarray]:
     """
     size = max(1, int(len(keys)).bit_length())
     heads = (keys << np.uint64(bits)) >> np.uint64(64 - size)
-    heads = np.searchsorted(heads, np.arange(1 << size, dtype=np.uint64)).astype(np.int64)
+    heads = np.searchsorted(heads, np.arange(1 << size, dtype=np.uint64)).astype(np.uint32)
     return {"keys": np.append(keys, np.uint64(2**64 - 1)), "heads": heads}
 
 
@@ -61,7 +61,7 @@ def find(arrays: dict[str, np.ndarray], bits: int, wanted: np.ndarray) -> np.nda
     """Position of each wanted key, or -1."""
     keys, heads = arrays["keys"], arrays["heads"]
     size = len(heads).bit_length() - 1
-    at = heads[(wanted << np.uint64(bits)) >> np.uint64(64 - size)]
+    at = heads[(wanted << np.uint64(bits)) >> np.uint64(64 - size)].astype(np.int64)
     found = np.full(len(wanted), -1, np.int64)
     left = np.arange(len(wanted))
     while len(left):
@@ -133,7 +133,8 @@ def write_parts(table: DataFrame, shard: Column, parts: int, folder: str,
         if held:
             yield done()
 
-    dealt = table.withColumn("_shard", shard).repartition(parts, "_shard").sortWithinPartitions("_shard")
+    dealt = table.withColumn("_shard", shard).repartitionById(parts, F.pmod("_shard", F.lit(parts)).cast("int")) \
+        .sortWithinPartitions("_shard")
     return {r.shard: r.file for r in textarrays.map_arrow(dealt, write, "shard long, file string").collect()}
 
 

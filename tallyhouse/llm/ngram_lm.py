@@ -2,10 +2,8 @@
 
 Spark counts all tokens and all pairs of neighbouring tokens of the training
 texts. The counts go into sorted hash arrays in shared storage, which the
-scoring tasks map into memory. Words seen once share one class, whose
-probability is spread evenly over them and one unseen word. Pairs seen once are
-counted but not stored; their probability goes to the lower order in full, so
-each context's probabilities still sum to one.
+scoring tasks map into memory: every pair, also those seen once. Words seen once
+share one class, whose probability is spread evenly over them and one unseen word.
 """
 
 from __future__ import annotations
@@ -90,7 +88,7 @@ class Model:
         after, n1, n2, n3, _ = self.about(contexts, opened)
         count = self.pairs.values(pair_keys(contexts, ids), count=0)["count"]
         _, d1, d2, d3 = self.pair_discounts
-        rest = np.where(after > 0, (n1 + d2 * n2 + d3 * n3) / np.maximum(after, 1), 1.0)
+        rest = np.where(after > 0, (d1 * n1 + d2 * n2 + d3 * n3) / np.maximum(after, 1), 1.0)
         found = (count - self.pair_discounts[np.minimum(count, 3)]) / np.maximum(after, 1)
         return np.log10((found + rest * lower) / np.where(ids == RARE, self.n_single + 1, 1))
 
@@ -119,37 +117,25 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[np.nd
     return keys, [np.bincount(at, v, len(keys)).astype(np.int64) for v in values]
 
 
-FOLDED = ["kind", "key", "after", "once", "twice", "more", "before"]
+ABOUT = ["after", "once", "twice", "more", "before"]
 
 
-def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From distinct pairs and their counts: those to store, and what they add up to by context and by word."""
+def _about_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From files of pairs and their counts: what they add up to by context and by word.
 
-    def rows(kind: str, key: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-        values = [*values, *[np.zeros(len(key), np.int64)] * (5 - len(values))]
-        return pa.RecordBatch.from_arrays([pa.array([kind] * len(key), pa.string()), *map(pa.array, (key, *values))], FOLDED)
-
-    def settle(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = np.concatenate([b.column(0).to_numpy() for b in held]).view(np.uint64)
-        n = np.concatenate([b.column(1).to_numpy() for b in held])
-        context, word = (pair >> np.uint64(32)).astype(np.int64), (pair & np.uint64(2**32 - 1)).astype(np.int64)
-        keys, sums = _sums(context, n, n == 1, n == 2, n > 2)
-        yield rows("word", keys, *sums)
-        keys, (before,) = _sums(word, np.ones(len(word)))
-        none = np.zeros(len(keys), np.int64)
-        yield rows("word", keys, none, none, none, none, before)
-        yield rows("pair", textarrays.mix(pair[n > 1]).view(np.int64), n[n > 1])
-        yield rows("counts", np.arange(1, 5), np.bincount(np.minimum(n, 5), minlength=6)[1:5])
-
-    held, size = [], 0
+    Rows with a negative key count the pairs seen once to four times.
+    """
     for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= 1 << 21:
-            yield from settle(held)
-            held, size = [], 0
-    if size:
-        yield from settle(held)
+        for file in batch.column(0).to_pylist():
+            arrays = hasharrays.load(file)
+            pair, n = textarrays.unmix(arrays["keys"][:-1]), arrays["count"].astype(np.int64)
+            context, word = (pair >> np.uint64(32)).astype(np.int64), (pair & np.uint64(2**32 - 1)).astype(np.int64)
+            counts = np.bincount(np.minimum(n, 5), minlength=6)[1:5]
+            for of, about in ((context, {"after": n, "once": n == 1, "twice": n == 2, "more": n > 2}),
+                              (word, {"before": np.ones(len(n))}), (-np.arange(1, 5), {"after": counts})):
+                keys, sums = _sums(of, *about.values())
+                sums = dict(zip(about, sums))
+                yield pa.RecordBatch.from_pydict({"key": keys} | {c: sums.get(c, np.zeros(len(keys), np.int64)) for c in ABOUT})
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
@@ -178,39 +164,33 @@ def train(docs: DataFrame, text: str = "text") -> Model:
             for _, _, data, offsets in textarrays.blocks(batch.column(0)):
                 hashes, first = tokens(data, offsets)
                 ids = model.ids(hashes)[0]
-                found.append((contexts_of(ids, first) << 32) | ids)
+                found.append(pair_keys(contexts_of(ids, first), ids))
             if found:
-                pair = np.sort(np.concatenate(found))
-                edges = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
-                yield pa.RecordBatch.from_arrays([pa.array(pair[edges]), pa.array(np.diff(np.append(edges, len(pair))))],
-                                                 ["pair", "n"])
+                pair, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "n"])
 
-    pairs = textarrays.map_arrow(texts, count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    kinds = "kind string, " + ", ".join(f"{c} long" for c in FOLDED[1:])
-    textarrays.map_arrow(pairs, _fold, kinds).write.partitionBy("kind").parquet(f"{folder}/folded")
-    folded = spark.read.schema(kinds).parquet(f"{folder}/folded")
+    def pack_pairs(rows: pa.Table, bits: int) -> dict[str, np.ndarray]:
+        keys, (counts,) = _sums(rows["pair"].to_numpy().view(np.uint64), rows["n"].to_numpy())
+        return hasharrays.index(keys, bits) | {"count": counts.astype(np.uint32)}
 
-    words = folded.filter("kind = 'word'").groupBy("key").agg(*(F.sum(c).alias(c) for c in FOLDED[2:]))
-    words.write.parquet(f"{folder}/by-word")
-    words = spark.read.parquet(f"{folder}/by-word")
+    # No more pairs than tokens; counts of one pair from several tasks are added up where its shard is written.
+    pairs = textarrays.map_arrow(texts, count_pairs, "pair long, n long")
+    model.pairs = hasharrays.write_shards(pairs, "pair", n_tokens, f"{folder}/pairs", pack_pairs)
+    files = spark.createDataFrame([(f,) for f in model.pairs.files.values()], "file string").repartition(max(1, len(model.pairs.files)))
+    textarrays.map_arrow(files, _about_pairs, ", ".join(f"{c} long" for c in ("key", *ABOUT))).groupBy("key").agg(
+        *(F.sum(c).alias(c) for c in ABOUT)).write.parquet(f"{folder}/by-word")
+    words = spark.read.parquet(f"{folder}/by-word").filter("key >= 0")
 
     def pack_words(rows: pa.Table) -> dict[str, np.ndarray]:
         place = rows["key"].to_numpy() & ((1 << PLACE_BITS) - 1)
         about = np.zeros((5, int(place.max()) + 1), np.int64)
-        about[:, place] = [rows[c].to_numpy() for c in FOLDED[2:]]
+        about[:, place] = [rows[c].to_numpy() for c in ABOUT]
         return {"about": about.ravel()}
 
     model.words = hasharrays.write_parts(words, F.shiftright("key", PLACE_BITS), 1 << vocabulary.bits,
                                          f"{folder}/words", pack_words)
 
-    def pack_pairs(rows: pa.Table, bits: int) -> dict[str, np.ndarray]:
-        keys, order = hasharrays.sorted_rows(rows, "key")
-        return hasharrays.index(keys, bits) | {"count": rows["after"].to_numpy()[order].astype(np.uint32)}
-
-    stored = folded.filter("kind = 'pair'").select("key", "after")
-    model.pairs = hasharrays.write_shards(stored, "key", stored.count(), f"{folder}/pairs", pack_pairs)
-
-    of_pairs = {r.key: r.n for r in folded.filter("kind = 'counts'").groupBy("key").agg(F.sum("after").alias("n")).collect()}
+    of_pairs = {-r.key: r.after for r in spark.read.parquet(f"{folder}/by-word").filter("key < 0").collect()}
     of_words = words.filter("before > 0").groupBy(F.least("before", F.lit(5)).alias("before")).agg(
         F.count("*").alias("n"), F.sum(words.before).alias("sum")).collect()
     types = {r.before: r.n for r in of_words}

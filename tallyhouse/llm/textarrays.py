@@ -46,6 +46,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` spread."""
+    values = values ^ (values >> np.uint64(31)) ^ (values >> np.uint64(62))
+    values = values * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    values = values ^ (values >> np.uint64(27)) ^ (values >> np.uint64(54))
+    values = values * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return values ^ (values >> np.uint64(30)) ^ (values >> np.uint64(60))
+
+
 def pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(_MULTIPLIER) + right)
 

@@ -142,6 +142,36 @@ def test_language_model_is_a_distribution(odd_docs, odd_texts, no_docs):
     assert ngram_lm.score(no_docs, ngram_lm.train(no_docs)).count() == 0
 
 
+def test_scores_are_those_of_a_plain_kneser_ney_model(odd_docs, odd_texts):
+    tokens = lambda t: [*(t or "").encode().translate(LOWER).split(), None]
+    texts = [tokens(t) for _, t, *_ in odd_texts]
+    seen = Counter(w for t in texts for w in t)
+    known = lambda w: w if seen[w] > 1 else "rare"
+    pairs = Counter(p for t in texts for p in zip(["start", *map(known, t)], map(known, t)))
+    before, after = Counter(w for _, w in pairs), defaultdict(list)
+    for (v, _), n in pairs.items():
+        after[v].append(n)
+
+    def discount(counts):
+        n = [max(1, sum(c == k for c in counts)) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        of = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+        return lambda c: of[min(c, 3) - 1] if c else 0
+
+    d, lower_d, words = discount(pairs.values()), discount(before.values()), {*map(known, seen), "rare"}
+    spread = sum(map(lower_d, before.values())) / len(pairs)
+
+    def probability(v, w):
+        lower = (before[w] - lower_d(before[w])) / len(pairs) + spread / len(words)
+        p = (pairs[v, w] - d(pairs[v, w])) / sum(after[v]) + sum(map(d, after[v])) / sum(after[v]) * lower
+        return p / (sum(n == 1 for n in seen.values()) + 1 if w == "rare" else 1)
+
+    found = {r.doc_id: r.score for r in ngram_lm.score(odd_docs, ngram_lm.train(odd_docs)).select("row.doc_id", "found.score").collect()}
+    for (i, *_), text in zip(odd_texts, texts):
+        classes = [known(w) for w in text]
+        assert math.isclose(found[i], sum(math.log10(probability(*p)) for p in zip(["start", *classes], classes)), rel_tol=1e-9)
+
+
 def test_languages_are_told_apart(spark, odd_docs, no_docs):
     # Made-up languages: each has its own letters.
     draw = np.random.default_rng(5)
