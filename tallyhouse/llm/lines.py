@@ -45,7 +45,7 @@ def line_keys(data: np.ndarray, offsets: np.ndarray) -> tuple:
     lower = textarrays.LOWER[data]
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     return (starts, ends, first, textarrays.span_hashes(lower, key_starts, key_ends),
-            textarrays.span_hashes(lower, key_starts, key_ends, seed=1), points[key_ends] - points[key_starts])
+            textarrays.firm_hashes(lower, key_starts, key_ends), points[key_ends] - points[key_starts])
 
 
 def _ids(keeper: str | None) -> Column:

@@ -80,6 +80,33 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     return mix(found + (ends - starts).astype(np.uint64))
 
 
+PRIMES = {2**31 - 1: 1_103_515_245, 2**31 - 19: 1_822_381_061}  # with the base of each
+
+
+@lru_cache(maxsize=8)
+def _prime_powers(prime: int, base: int, size: int) -> np.ndarray:
+    found = np.ones(1, np.uint64)
+    while len(found) < size:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)])
+    return found
+
+
+def firm_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte span for texts by strangers, slower than ``span_hashes``.
+
+    Powers modulo 2**64 let anyone make long spans that collide whatever the base;
+    modulo primes they don't.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length()) + 1
+    for prime, base in PRIMES.items():
+        p, prefix = np.uint64(prime), np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _prime_powers(prime, base, size)[:len(data)] % p, out=prefix[1:])
+        part = (prefix[ends] - prefix[starts]) % p * _prime_powers(prime, pow(base, -1, prime), size)[starts] % p
+        out = (out << np.uint64(32)) | part
+    return mix(out)
+
+
 def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Whole texts, about ``most`` bytes at a time: first text, end, data, offsets."""
     if isinstance(column, pa.ChunkedArray):

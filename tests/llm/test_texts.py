@@ -29,6 +29,17 @@ def test_words_and_hashes_stay_within_texts():
         assert len({h for x in found for _, h in x}) == 3
 
 
+def test_crafted_lines_differ():
+    # The two words grow into each other: their hashes modulo 2**64 agree for any base.
+    x, y = b"a", b"b"
+    for _ in range(11):
+        x, y = x + y, y + x
+    data, at = np.frombuffer(x + y + x, np.uint8), np.arange(4) * len(x)
+    weak, firm = (hashes(data, at[:-1], at[1:]) for hashes in (textarrays.span_hashes, textarrays.firm_hashes))
+    assert weak[0] == weak[1]
+    assert firm[0] == firm[2] != firm[1]
+
+
 def test_shared_lines_go(odd_docs, odd_texts, no_docs):
     key = lambda line: line.encode().strip(b" \t\n\x0b\x0c\r").translate(LOWER)
     counts = Counter(k for _, t, *_ in odd_texts for k in {key(x) for x in (t or "").split("\n")})
