@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Columns of a stored table that tell when, in which file and where there the record came that set each row.
+ARRIVAL = {"arrived_at": "timestamp_ntz", "arrived_in": "string", "arrived_pos": "int"}
+
 _K, _T, _S, _FS = "__key", "__target", "__source", "__first_seen"
 
 
@@ -37,6 +40,11 @@ def latest_per_key(df: DataFrame, key: str | Column, order_by: Sequence[str | Co
     return best.select(F.col(_K).alias(name), *[F.col(f"{_S}.v.{c}").alias(c) for c in values])
 
 
+def with_arrival(table: DataFrame) -> DataFrame:
+    """The table with the ``ARRIVAL`` columns, NULL if it had none: any record counts as newer."""
+    return table.withColumns({c: F.lit(None).cast(kind) for c, kind in ARRIVAL.items() if c not in table.columns})
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -60,14 +68,21 @@ def upsert(
       source rows when given.
     * ``stamp_col`` becomes ``run_ts`` on every key present in the source.
 
-    ``source`` must carry every target column (plus the ordering columns).
+    If the target has the ``ARRIVAL`` columns, ``order_by`` names the source's
+    columns for them, and a source row older than the one that last set the
+    target's row changes nothing. So sources may come in any order.
+
+    ``source`` must carry every other target column (plus the ordering columns).
     The result has the target's columns in the target's order.
     """
     columns = target.columns
     others = [c for c in columns if c != key]
     order = _cols(order_by) or [F.lit(0)]
+    arrival = [c for c in ARRIVAL if c in columns]
+    if arrival:
+        order = [c.cast(ARRIVAL[a]).alias(a) for c, a in zip(order, arrival, strict=True)]
     t = target.select(F.col(key).alias(_K), F.struct(*others).alias(_T))
-    packed = F.struct(F.struct(*order).alias("o"), F.struct(*others).alias("v"))
+    packed = F.struct(F.struct(*order).alias("o"), F.struct(*[c for c in others if c not in arrival]).alias("v"))
     s_cols = [F.col(key).alias(_K), packed.alias(_S)]
     if first_seen is not None:
         s_cols.append((F.col(first_seen) if isinstance(first_seen, str) else first_seen).alias(_FS))
@@ -79,10 +94,13 @@ def upsert(
 
     touched = F.col(_S).isNotNull()
     exists = F.col(_T).isNotNull()
+    if arrival:
+        last = F.struct(*[F.col(f"{_T}.{a}").alias(a) for a in arrival])
+        touched &= ~exists | F.col(f"{_T}.{arrival[0]}").isNull() | (F.col(f"{_S}.o") >= last)
     overwrite = set(overwrite)
     out = []
     for c in columns:
-        old, new = F.col(f"{_T}.{c}"), F.col(f"{_S}.v.{c}")
+        old, new = F.col(f"{_T}.{c}"), F.col(f"{_S}.{'o' if c in arrival else 'v'}.{c}")
         if c == key:
             expr = F.col(_K)
         elif c == stamp_col:
@@ -90,7 +108,7 @@ def upsert(
         elif c == insert_col:
             fresh = F.col(_FS) if first_seen is not None else new
             expr = F.when(exists, old).otherwise(fresh)
-        elif c in overwrite:
+        elif c in overwrite or c in arrival:
             expr = F.when(touched, new).otherwise(old)
         else:
             expr = F.when(exists, old).otherwise(new)

@@ -19,7 +19,7 @@ from tallyhouse.functions import parse
 from tallyhouse.operators import incremental as I
 from tallyhouse.operators import quality as Q
 from tallyhouse.operators import sales as S
-from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.merge import ARRIVAL, upsert, with_arrival
 from tallyhouse.plans import clock
 from tallyhouse.plans.sales_sql import SALES_COLUMNS_SQL, SALES_TYPED_SQL, SALES_VALIDATED_SQL
 from tallyhouse.session import run_folder
@@ -203,14 +203,22 @@ FROM ({SALES_VALIDATED_SQL}) WHERE dq_errors <> ''
 def merge_valid_into_silver(silver: DataFrame, valid: DataFrame, run_ts) -> DataFrame:
     """Valid cleaned records into silver sales: per key the record last in
     landing order sets every column but insert_date (NULLs included);
-    new keys take the landing time of their first valid record."""
+    new keys take the landing time of their first valid record. ``silver`` may
+    carry the columns of ``with_arrival``."""
     source = valid.select(*schemas.SALES_COLUMNS, *SILVER_ORDER, F.col("insert_date").alias("__first"))
     source = source.withColumn("update_date", F.lit(None).cast("timestamp_ntz"))
     overwrite = [c for c in SILVER_COLUMNS if c not in ("transaction_id", "insert_date", "update_date")]
-    return upsert(silver.select(*SILVER_COLUMNS), source, "transaction_id", overwrite=overwrite,
+    return upsert(silver.select(*SILVER_COLUMNS, *[c for c in ARRIVAL if c in silver.columns]), source, "transaction_id", overwrite=overwrite,
                   run_ts=clock.column(run_ts), order_by=SILVER_ORDER, first_seen="__first")
 
 
+def merge_into_store(store: TableStore, valid: DataFrame, silver: DataFrame, run_ts) -> None:
+    """Merge valid records into the stored silver sales, which start from ``silver``. Records that came
+    earlier than what is there change nothing, so loads may take files in any order."""
+    store.merge("silver_sales", "transaction_id", valid, silver,
+                lambda target: merge_valid_into_silver(with_arrival(target), valid, run_ts))
+
+
 def silver_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every valid landing record into silver sales, whatever the
     watermark; the merged table is written as a new version."""
@@ -290,7 +298,7 @@ def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, waterma
     loaded (a stream passes its micro-batch); by default it follows from the
     mark and the exact set of landing files.
     """
-    silver = store.read_or("silver_sales", silver)
+    silver = store.read_or("silver_sales", silver).select(*SILVER_COLUMNS)
     watermarks = store.read_or("load_watermarks", watermarks)
     old_mark = I.current_mark(watermarks, schemas.SALES_PIPELINE)
     mark = since if since is not None else old_mark
@@ -315,15 +323,14 @@ def load_sales(spark: SparkSession, drops: DataFrame, silver: DataFrame, waterma
             store.mark_step(run_key, "rejects")
         if "silver" not in done:
             valid = annotated.where(F.col("dq_errors") == "")
-            store.merge("silver_sales", "transaction_id", valid, silver,
-                        lambda target: merge_valid_into_silver(target, valid, run_ts))
+            merge_into_store(store, valid, silver, run_ts)
             store.mark_step(run_key, "silver")
         newer = annotated.where(F.col("insert_date") > I.ts_literal(old_mark))
         store.replace("load_watermarks", I.advance(watermarks, schemas.SALES_PIPELINE, newer, "insert_date"))
     finally:
         annotated.unpersist()
     log.info("%s: %s records in, %s valid, %s rejected", run_key, *counts.values())
-    return SalesLoadResult(store.read("silver_sales"), store.read("load_watermarks"), counts, False)
+    return SalesLoadResult(store.read("silver_sales").select(*SILVER_COLUMNS), store.read("load_watermarks"), counts, False)
 
 
 def append_new_files(store: TableStore, drops: DataFrame, run_key: str) -> None:

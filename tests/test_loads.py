@@ -50,6 +50,31 @@ def test_sales_stream_equals_batch_load(spark, scratch_dir, files_per_batch):
         assert [r.landing_file for r in store.read_batches("quarantine").collect()] == ["broken.json"]
 
 
+@pytest.mark.parametrize("kind", ["sales", "customers"])
+def test_files_of_equal_arrival_time_stream_like_a_batch(spark, scratch_dir, kind):
+    root = f"{scratch_dir}/landing"
+    os.makedirs(root)
+    person = {"email": None, "region": "North", "join_date": "2024-01-01", "loyalty_points": "1"}
+    for i in (2, 0, 1):  # written in another order than that of their names
+        row = SALE | {"transaction_id": "T1", "quantity": str(i)} if kind == "sales" else \
+            person | {"customer_id": "C1", "customer_name": f"Ann {'abc'[i]}"}
+        with open(f"{root}/{i}.json", "w") as out:
+            json.dump([row | {"region": str(i)}], out)
+        at = 1_720_000_000 + (i == 2 and kind == "customers")  # the last customer file comes a second later
+        os.utime(f"{root}/{i}.json", (at, at))
+    drops, batch, stream = landing.read_landing(spark, root, kind), *(TableStore(spark, f"{scratch_dir}/{x}") for x in "bs")
+    if kind == "sales":
+        silver, marks = spark.createDataFrame([], schemas.SILVER_SALES), spark.createDataFrame([], schemas.WATERMARKS)
+        whole = load_sales(spark, drops, silver, marks, batch).silver
+        parts = FS.stream_sales_to_silver(spark, root, silver, marks, stream, f"{scratch_dir}/check", 1)
+    else:
+        silver = spark.createDataFrame([], schemas.CUSTOMERS)
+        whole = C.load_customers(spark, drops, silver, batch).silver
+        parts = FS.stream_customers_to_silver(spark, root, silver, stream, f"{scratch_dir}/check", 1)
+    assert parts.first().region == "2"
+    assert parts.drop("update_date").first() == whole.drop("update_date").first()
+
+
 def _drops(spark, file, *rows):
     base = {"email": "a@example.com", "region": "North", "join_date": "2024-01-01", "loyalty_points": "1",
             "customer_name": "Ann"}

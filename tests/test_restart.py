@@ -46,7 +46,7 @@ def test_sales_load_restarts(spark, sf_tiny, scratch_dir, monkeypatch, method, t
 
 
 @pytest.mark.parametrize("method,table", [("write_batches", "customer_rejects"), ("write_batches", "raw_customers"),
-                                          ("merge", "silver_customers"), ("replace", "customer_files_done")])
+                                          ("merge", "silver_customers"), ("write_batches", "customer_files_done")])
 def test_customer_load_restarts(spark, sf_tiny, scratch_dir, monkeypatch, method, table):
     clean = _rows(C.customer_restartable_load(spark, sf_tiny, scratch_dir + "/clean"))
     with monkeypatch.context() as m:
