@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 SLICES = 16
 
 
+def flag_listed(rows: DataFrame, key: str, listed: DataFrame, flag: str, row_id: str) -> DataFrame:
+    """``rows`` with a boolean column ``flag``: true if ``key`` is in ``listed``, which holds each key once."""
+    sliced = listed.select(F.col(key).alias("__listed"),
+                           F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("__its_slice"))
+    dealt = rows.withColumn("__slice", F.pmod(F.hash(row_id), F.lit(SLICES)))
+    found = dealt.join(sliced, (F.col(key) == F.col("__listed")) & (F.col("__slice") == F.col("__its_slice")), "left")
+    return found.withColumn(flag, F.col("__listed").isNotNull()).select(*rows.columns, flag)
+
+
 def flag_missing(rows: DataFrame, key: str, dimension: DataFrame, flag: str, row_id: str = "transaction_id") -> DataFrame:
     """``rows`` with a boolean column ``flag``: true if ``key`` is NULL or not in ``dimension``."""
     lacking = rows.select(key).distinct().join(dimension.select(key), key, "left_anti")
-    sliced = lacking.select(F.col(key).alias("__lacking"),
-                            F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("__its_slice"))
-    dealt = rows.withColumn("__slice", F.pmod(F.hash(row_id), F.lit(SLICES)))
-    found = dealt.join(sliced, (F.col(key) == F.col("__lacking")) & (F.col("__slice") == F.col("__its_slice")), "left")
-    return found.withColumn(flag, F.col(key).isNull() | F.col("__lacking").isNotNull()).select(*rows.columns, flag)
+    return flag_listed(rows, key, lacking, flag, row_id).withColumn(flag, F.col(key).isNull() | F.col(flag))
