@@ -1,8 +1,8 @@
 """Writing and reading web archives (WARC 1.1, each record a gzip member).
 
 Archives are read in byte ranges. A task looks for the bytes that open a gzip
-member from its range's start, and takes a place for one only if it unpacks to a
-record's version line. From there it reads record after record, and owns those
+member from its range's start, and takes a place for one only if whole records
+follow from there, also where payloads hold archives. From there it reads record after record, and owns those
 that start inside its range. So a large archive is read by many tasks, and every
 record by exactly one.
 """
@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import textarrays
 
 MAGIC = b"\x1f\x8b\x08"
+VERSION = b"WARC/"
+STORED_BYTES = 65535  # the most that gzip stores unpacked in one piece
 READ_BYTES = 1 << 20
 SPLIT_BYTES = 32 << 20
 LEVEL = 4
 BATCH_BYTES = 8 << 20
+SLICES = 16  # tasks that may share the writing of one page's copies
 RECORD = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
 
@@ -95,7 +98,10 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
             out.close()
             yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"]})
 
-    joined = rows.join(first, "digest", "left").select("id", "url", "payload", "original")
+    # One page may have very many copies: they are dealt over slices, each with its own row of ``first``.
+    dealt = rows.withColumn("slice", F.pmod(F.hash("id", "url"), F.lit(SLICES)))
+    sliced = first.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    joined = dealt.join(sliced, ["digest", "slice"], "left").select("id", "url", "payload", "original")
     return [r.file for r in textarrays.map_arrow(joined, write, "file string").collect()]
 
 
@@ -115,38 +121,59 @@ class _Window:
         self.held, self.at = self.held[n:], self.at + n
 
 
-def _opens_record(window: _Window, at: int) -> bool:
-    """Whether a gzip member that unpacks to a WARC version line starts at this place of the window."""
-    unpacker, head = zlib.decompressobj(wbits=31), b""
-    try:
-        while len(head) < 5:
-            if at >= len(window.held) and not window.more():
-                return False
-            piece = window.held[at:at + 4096]  # shorter where the bytes read so far end
-            head += unpacker.decompress(piece, 5 - len(head))
-            at += len(piece)
-            if unpacker.eof:
-                break
-    except zlib.error:
-        return False
-    return head == b"WARC/"
-
-
-def _members(window: _Window, end: int) -> Iterator[bytes]:
-    """The unpacked gzip members that start before ``end``, from the first valid one on."""
-    while True:  # find the first record
+def _records_follow(window: _Window, at: int) -> bool:
+    """Whether whole records follow one another from this place of the window on.
+
+    A payload may hold web archives itself. Packing leaves them as they are in
+    pieces of ``STORED_BYTES`` at most, so longer runs of records are the archive's own.
+    """
+    begin = at
+    while at - begin <= STORED_BYTES:
+        if at >= len(window.held) and not window.more():
+            return at > begin  # the archive ends with this record
+        unpacker, head = zlib.decompressobj(wbits=31), b""
+        try:
+            while not unpacker.eof:
+                if at >= len(window.held) and not window.more():
+                    return False
+                piece = window.held[at:at + 4096]  # shorter where the bytes read so far end
+                head = (head + unpacker.decompress(piece))[:len(VERSION)]
+                if not VERSION.startswith(head):
+                    return False
+                at += len(piece) - len(unpacker.unused_data)
+        except zlib.error:
+            return False
+        if head != VERSION:
+            return False
+    return True
+
+
+def _find_record(window: _Window, end: int) -> bool:
+    """Move the window to the first record that starts in it before ``end``; false if there is none."""
+    while True:
         at = window.held.find(MAGIC)
         if at < 0:
             window.drop(max(0, len(window.held) - len(MAGIC) + 1))
             if window.at >= end or not window.more():
-                return
+                return False
         elif window.at + at >= end:
-            return
-        elif _opens_record(window, at):
+            return False
+        elif _records_follow(window, at):
             window.drop(at)
-            break
+            return True
         else:
             window.drop(at + 1)
+
+
+def _members(file: pa.NativeFile, begin: int, end: int) -> Iterator[bytes]:
+    """The unpacked records that start from ``begin`` to before ``end``.
+
+    Fails if the range after this one would not go on where this one ends, as in a
+    damaged archive. So no record is left out in silence.
+    """
+    window, size = _Window(file, begin), file.size()
+    if begin and not _find_record(window, end):
+        return
     while window.at < end and (window.held or window.more()):
         unpacker, parts = zlib.decompressobj(wbits=31), []
         while not unpacker.eof:
@@ -155,6 +182,10 @@ def _members(window: _Window, end: int) -> Iterator[bytes]:
             parts.append(unpacker.decompress(window.held))
             window.drop(len(window.held) - len(unpacker.unused_data))
         yield b"".join(parts)
+    if end < size:
+        ends, after = window.at, _Window(file, end)
+        if (after.at if _find_record(after, size) else size) != ends:
+            raise ValueError(f"the archive is damaged near byte {ends}")
 
 
 def _headers(lines: bytes) -> dict[str, str]:
@@ -207,7 +238,7 @@ def read_archives(spark: SparkSession, files: list[str], split_bytes: int = SPLI
                 store, path = fs.FileSystem.from_uri(part["file"])
                 rows, size = [], 0
                 with store.open_input_file(path) as file:
-                    for member in _members(_Window(file, part["begin"]), part["end"]):
+                    for member in _members(file, part["begin"], part["end"]):
                         row = parse(member)
                         rows.append(row if payloads else (*row[:-1], None))
                         size += len(member) if payloads else 512
