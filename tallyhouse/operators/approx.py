@@ -2,7 +2,8 @@
 
 Distinct buyers use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
 summaries; both merge partial sketches across partitions, so state per group
-stays small however many rows a group holds.
+stays small however many rows a group holds. Top products come from sums over
+hashes of the products, which tell where the exact ones must be.
 """
 
 from __future__ import annotations
@@ -34,17 +35,31 @@ def sale_value_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     ).orderBy(F.asc_nulls_last("region"))
 
 
-def top_products(facts: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+def top_products(facts: DataFrame, products: DataFrame, k: int = 5, buckets: int = 1 << 16,
+                 candidates: int = 1 << 10) -> DataFrame:
     """Top ``k`` products by revenue with their exact revenues.
 
-    Revenue per product is a partial-then-final sum (state: one row per
-    product), and the top ``k`` is a bounded top-k in each task followed by
-    a merge of those candidates, so no task holds more than ``k`` rows of
-    the ranking. The result is exact, well within the allowed error.
+    A first pass adds up line values by ``buckets`` hashes of the product, so its
+    state doesn't grow with the number of products. No product earns more than
+    the positive line values of its bucket. A second pass takes exact revenues
+    of the products in the heaviest ``candidates`` buckets. They hold the top
+    ``k`` if the last of these earns more than the next bucket could; where
+    revenue is spread too evenly for that, every product is added up.
     """
-    revenue = facts.groupBy("product_id").agg(F.sum(fact_line_value()).alias("total_revenue"))
-    top = revenue.orderBy(F.desc("total_revenue"), F.asc("product_id")).limit(k)
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets))
+    most = facts.groupBy(bucket.alias("bucket")).agg(F.sum(F.greatest(fact_line_value(), F.lit(0))).alias("most"))
+    heavy = most.orderBy(F.desc("most")).limit(candidates + 1).collect()
+    top = _top_revenues(facts.where(bucket.isin([r.bucket for r in heavy[:candidates]])), k)
+    if len(heavy) > candidates:
+        least = top.agg(F.count("total_revenue").alias("n"), F.min("total_revenue").alias("revenue")).first()
+        if least.n < k or least.revenue <= heavy[candidates].most:
+            top = _top_revenues(facts, k)
     names = products.select("product_id", "product_name")
     return (top.join(names, "product_id", "left")
             .select("product_id", "product_name", "total_revenue")
             .orderBy(F.desc("total_revenue"), F.asc("product_id")))
+
+
+def _top_revenues(facts: DataFrame, k: int) -> DataFrame:
+    revenue = facts.groupBy("product_id").agg(F.sum(fact_line_value()).alias("total_revenue"))
+    return revenue.orderBy(F.desc("total_revenue"), F.asc("product_id")).limit(k)
