@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontaminate, lines, packing, rules, simhash
+from tallyhouse.llm import decontaminate, hasharrays, lines, packing, rules, simhash
 from tallyhouse.session import run_folder
 from tallyhouse.sources.tables import read_table
 
@@ -42,8 +42,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
     found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    others = found.filter("id != component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = found.filter("id != component_id").select(F.col("id").alias("key"), F.lit(1).cast("long").alias("value"))
+    copy = hasharrays.lookup(others.distinct(), run_folder(spark, "copies"))
+    return docs.filter(copy(F.col("doc_id")).isNull())
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' places in training sequences of 2048 tokens."""
+    """The documents' places in training sequences of 2048 tokens and 32 documents at most."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = packing.pack(docs, tokenizer, tokens=2048, keep=["doc_id"])
+    packed = packing.pack(docs, tokenizer, tokens=2048, documents=32, keep=["doc_id"])
     return packed.select("row.doc_id", "found.*", "sequence_id", "offset")
 
 

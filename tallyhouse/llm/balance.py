@@ -1,10 +1,10 @@
 """Dealing documents into shards of nearly equal bytes by Karmarkar-Karp differencing.
 
-Documents with equal texts form groups that stay together. Each task holds some
-groups and differences them: every group starts as a partial partition with all
-its bytes in one part, and the two partial partitions with the largest spread
+Documents with equal texts form groups that stay together. Tasks difference their
+groups in blocks of bounded size: every group starts as a partial partition with
+all its bytes in one part, and the two partial partitions with the largest spread
 are combined again and again, the largest part of one with the smallest of the
-other. The tasks' results, one short row each, are combined in the same way.
+other. The blocks' results, one short row each, are combined in the same way.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import textarrays
+from tallyhouse.llm import hasharrays, textarrays
 from tallyhouse.llm.numbering import number_within
 from tallyhouse.session import run_folder
 
-GROUP = ["text_hash", "text_crc32", "size"]
+GROUPS_AT_ONCE = 1 << 17  # differencing them takes about 130 MB
 
 
 def difference(partials: list[list[int]], parts: int) -> np.ndarray:
@@ -72,25 +72,35 @@ def deal_by_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text", shard
     sizes = spark.read.parquet(f"{folder}/sizes")
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(held) if (held := list(batches)) else None
-        if table is not None and table.num_rows:
-            bytes_ = table["bytes"].to_numpy()
-            part = difference([[b] for b in bytes_.tolist()], shards)[:, 0]
-            task = np.full(len(part), TaskContext.get().partitionId())
-            yield pa.RecordBatch.from_arrays(
-                [*(c.combine_chunks() for c in table.columns), pa.array(task), pa.array(part)],
-                [*table.column_names, "task", "part"])
-
-    groups = sizes.groupBy(*GROUP).agg(F.sum("size").alias("bytes"))
-    kinds = "text_hash long, text_crc32 long, size long, bytes long, task long, part long"
+        held, block = [], TaskContext.get().partitionId() << 32
+
+        def dealt() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(held).combine_chunks()
+            part = difference([[b] for b in rows["bytes"].to_pylist()], shards)[:, 0]
+            columns = [rows["text_hash"], rows["bytes"], np.full(len(part), block), part]
+            return pa.Table.from_arrays(columns, ["text_hash", "bytes", "block", "part"]).to_batches()[0]
+
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+            if sum(b.num_rows for b in held) >= GROUPS_AT_ONCE:
+                yield dealt()
+                held, block = [], block + 1
+        if held:
+            yield dealt()
+
+    groups = sizes.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
+    kinds = "text_hash long, bytes long, block long, part long"
     textarrays.map_arrow(groups, local, kinds).write.parquet(f"{folder}/groups")
     groups = spark.read.schema(kinds).parquet(f"{folder}/groups")
 
-    partials: dict[int, list[int]] = {}  # one short list per task
-    for row in groups.groupBy("task", "part").agg(F.sum("bytes").alias("bytes")).collect():
-        partials.setdefault(row.task, [0] * shards)[row.part] = row.bytes
+    partials: dict[int, list[int]] = {}  # one short list per block
+    for row in groups.groupBy("block", "part").agg(F.sum("bytes").alias("bytes")).collect():
+        partials.setdefault(row.block, [0] * shards)[row.part] = row.bytes
     ends = difference(list(partials.values()), shards)
-    dealt = spark.createDataFrame([(t, p, int(s)) for t, to in zip(partials, ends) for p, s in enumerate(to)],
-                                  "task long, part long, shard int")
-    placed = sizes.join(groups.join(dealt, ["task", "part"]).select(*GROUP, "shard"), GROUP)
-    return number_within(placed.select("id", "size", "text_crc32", "shard"), "shard", "slot", f"{folder}/slots")
+    dealt = spark.createDataFrame([(b, p, int(s)) for b, to in zip(partials, ends) for p, s in enumerate(to)],
+                                  "block long, part long, shard long")
+    shard_of = hasharrays.lookup(groups.join(dealt, ["block", "part"]).select(
+        F.col("text_hash").alias("key"), F.col("shard").alias("value")), f"{folder}/shards")
+    placed = sizes.select("id", "size", "text_crc32", shard_of(F.col("text_hash")).cast("int").alias("shard"))
+    return number_within(placed, "shard", "slot", f"{folder}/slots")

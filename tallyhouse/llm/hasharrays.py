@@ -156,3 +156,29 @@ def sorted_rows(rows: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray]:
     keys = rows[key].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys, kind="stable")
     return keys[order], order
+
+
+def lookup(table: DataFrame, folder: str) -> Callable[[Column], Column]:
+    """Write ``table`` (distinct longs ``key``, longs ``value``) to ``folder``; returns a function from keys to values.
+
+    It turns a column of longs into each one's value, or null. Rows are looked
+    up in the task that holds them, so a key with very many rows gathers nowhere
+    and the other columns of wide rows aren't moved.
+    """
+    spark = table.sparkSession
+    hashed = F.xxhash64("key")  # one to one for longs
+    table.select(hashed.alias("key"), "value").write.parquet(f"{folder}/rows")
+    rows = spark.read.schema("key long, value long").parquet(f"{folder}/rows")
+
+    def pack(part: pa.Table, bits: int) -> dict[str, np.ndarray]:
+        keys, order = sorted_rows(part, "key")
+        return index(keys, bits) | {"value": part["value"].to_numpy()[order], "there": np.ones(len(keys), np.int8)}
+
+    shards = write_shards(rows, "key", rows.count(), f"{folder}/arrays", pack)
+
+    @F.arrow_udf("long")
+    def value_of(keys: pa.Array) -> pa.Array:
+        found = shards.values(keys.to_numpy().view(np.uint64), value=0, there=0)
+        return pa.array(found["value"], mask=found["there"] == 0)
+
+    return lambda key: F.when(key.isNotNull(), value_of(F.xxhash64(key.cast("long"))))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import textarrays
+from tallyhouse.llm import hasharrays, textarrays
 from tallyhouse.llm.components import connected, join_roots
 from tallyhouse.session import run_folder
 
@@ -210,8 +210,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     fingerprints(docs, text, shingle, [id]).select(F.col(f"row.`{id}`").cast("long").alias("id"), "found.fingerprint") \
         .write.parquet(folder)
     prints = docs.sparkSession.read.schema("id long, fingerprint long").parquet(folder)
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id")).filter("id is not null")
-    groups = distinct.join(group(distinct, distance), "id", "left") \
-        .select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left").select(
-        "id", "fingerprint", F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.max("id").alias("last")).filter("id is not null")
+    linked = distinct.join(group(distinct, distance), "id", "left").filter("component_id is not null or id < last")
+    component = hasharrays.lookup(linked.select(F.col("fingerprint").alias("key"),
+                                                F.coalesce("component_id", "id").alias("value")), f"{folder}-components")
+    return prints.select("id", "fingerprint", F.when(
+        F.col("id").isNotNull(), F.coalesce(component(F.col("fingerprint")), "id")).alias("component_id"))

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import balance, packing, warc
+from tallyhouse.llm import balance, hasharrays, packing, warc
 
 
 def test_archives_round_trip(spark, scratch_dir):
@@ -45,6 +46,29 @@ def test_shards_are_even_and_keep_copies_together(odd_docs, odd_texts, no_docs):
     assert balance.deal_by_bytes(no_docs).count() == 0
 
 
+def test_shards_stay_even_when_dealt_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(balance, "GROUPS_AT_ONCE", 50)
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('x', int(if(id % 3 = 0, 7, id % 997))) text")
+    rows = balance.deal_by_bytes(docs.repartition(3), shards=5).collect()
+    sizes, shards = Counter(), defaultdict(set)
+    for r in rows:
+        sizes[r.shard] += r["size"]
+        shards[r["size"]].add(r.shard)  # here texts of one size are equal
+    assert len(rows) == 3000 and all(len(s) == 1 for s in shards.values())
+    assert len(sizes) == 5 and max(sizes.values()) - min(sizes.values()) < 1000
+
+
+def test_lookup_finds_values_of_any_long(spark, scratch_dir):
+    values = {0: 5, -1: 6, 2**63 - 1: -7, -2**63: 0}
+    table = spark.createDataFrame(list(values.items()), "key long, value long")
+    value_of = hasharrays.lookup(table, f"{scratch_dir}/some")
+    asked = spark.createDataFrame([(k,) for k in (*values, 1, None, 0)], "k long")
+    found = asked.select("k", value_of(F.col("k")).alias("v")).collect()
+    assert [r.v for r in found] == [values.get(r.k) for r in found]
+    nothing = hasharrays.lookup(table.limit(0), f"{scratch_dir}/none")
+    assert asked.filter(nothing(F.col("k")).isNull()).count() == 7
+
+
 def test_differencing_beats_the_largest_size():
     sizes = np.random.default_rng(1).integers(1, 1000, 500)
     part = balance.difference([[int(s)] for s in sizes], 7)[:, 0]
