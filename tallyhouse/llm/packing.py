@@ -193,6 +193,8 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", tokens: int = 2048
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "packing")
     cut = pieces(docs, text, tokenizer, tokens, end, keep)
     rows = cut.select("row", F.explode("found.pieces").alias("found")).withColumn("length", F.col("found.length"))
+    rows.write.parquet(f"{folder}/cut")  # so that no task runs two Python workers, one to cut and one to number
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/cut")
     numbered = number_within(rows, "length", "number", f"{folder}/pieces")
     counts = spark.read.parquet(f"{folder}/pieces").groupBy("length").count().collect()  # at most ``tokens`` rows
     plan = best_fit({r["length"]: r["count"] for r in counts}, tokens, documents or tokens, attention or tokens**2)
