@@ -135,3 +135,15 @@ def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
     assert rows(changed) == rows(full)
     store.replace("silver_customers", full.limit(3))
     assert store.read("silver_customers").count() == 3
+
+
+@pytest.mark.parametrize("kind", ["sales", "customers"])
+def test_many_small_files_make_one_micro_batch(spark, scratch_dir, kind):
+    root, store = f"{scratch_dir}/landing", TableStore(spark, f"{scratch_dir}/store")
+    os.makedirs(root)
+    for i in range(60):
+        with open(f"{root}/{i}.json", "w") as out:
+            json.dump([SALE | {"transaction_id": f"T{i}"} if kind == "sales" else {"customer_id": f"C{i}"}], out)
+    ingest = FS.ingest_sales_files if kind == "sales" else FS.ingest_customer_files
+    assert ingest(spark, root, store, f"{scratch_dir}/check").count() == 60
+    assert store.read_batches(f"raw_{kind}").select("batch").distinct().count() == 1
