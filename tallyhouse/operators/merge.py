@@ -34,10 +34,12 @@ def latest_per_key(df: DataFrame, key: str | Column, order_by: Sequence[str | Co
     """
     key_col = F.col(key) if isinstance(key, str) else key
     name = key_name or (key if isinstance(key, str) else "key")
-    values = [c for c in df.columns if c != name]
-    packed = F.struct(F.struct(*_cols(order_by)).alias("o"), F.struct(*values).alias("v"))
+    given = [c for c in df.columns if c != name]
+    ordering = {c for c in order_by if isinstance(c, str)}  # not carried a second time among the values
+    values = [c for c in given if c not in ordering]
+    packed = F.struct(F.struct(*_cols(order_by)).alias("o"), *([F.struct(*values).alias("v")] if values else []))
     best = df.select(key_col.alias(_K), packed.alias(_S)).groupBy(_K).agg(F.max(_S).alias(_S))
-    return best.select(F.col(_K).alias(name), *[F.col(f"{_S}.v.{c}").alias(c) for c in values])
+    return best.select(F.col(_K).alias(name), *[F.col(f"{_S}.{'o' if c in ordering else 'v'}.{c}").alias(c) for c in given])
 
 
 def with_arrival(table: DataFrame) -> DataFrame:

@@ -50,5 +50,9 @@ def repaired_sales(drops: DataFrame) -> DataFrame:
         **{c: better(c) for c in ("customer_id", "quantity", "discount")},
         "product": F.when(F.col("__price").isNotNull(), F.col("product").withField("price", F.col("__price"))).otherwise(F.col("product"))})
     checked = S.validated_landing(mended.where("transaction_id IS NOT NULL"), repaired=F.col("repaired"))
-    last = latest_per_key(checked, "transaction_id", ["insert_date", "source_file", "source_pos"])
-    return last.where((F.col("dq_errors") == "") & (F.col("repaired") != ""))
+    order = ["insert_date", "source_file", "source_pos"]
+    values = [c for c in checked.columns if c not in ("transaction_id", *order)]
+    # Most records were never in need of repair: they take part with their place only, which keeps the sort by sale small.
+    sale = F.when((F.col("dq_errors") == "") & (F.col("repaired") != ""), F.struct(*values)).alias("sale")
+    last = latest_per_key(checked.select("transaction_id", *order, sale), "transaction_id", order).where("sale IS NOT NULL")
+    return last.select(*[F.col(f"sale.{c}").alias(c) if c in values else F.col(c) for c in checked.columns])
