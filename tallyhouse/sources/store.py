@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 _LOG_SCHEMA = "version bigint, location string, part int"
 WHOLE, COLUMNS = -1, -2  # parts that are no bucket: a table in one piece; an empty file that carries the columns
 SLICES = 8  # tasks that may share the writing of one bucket
-# Each task moves its own files to the write's staging folder, not the driver those of all tasks. Readers see
-# nothing of that folder before the whole write has succeeded.
-_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 class TableStore:
@@ -172,7 +169,7 @@ class TableStore:
             (df.repartition(batch_col) if gather else df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .options(**_COMMIT_IN_TASKS, **options)
+            .options(**options)
             .partitionBy(batch_col)
             .format(fmt)
             .save(self.batch_path(name))
